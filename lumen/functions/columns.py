@@ -65,6 +65,13 @@ def ratio(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(n.cast("double"), d.cast("double"))
 
 
+def percent(num: Column | str, den: Column | str) -> Column:
+    """``100 * num / den`` (multiplied first), null when ``den`` is 0 or null."""
+    n = F.col(num) if isinstance(num, str) else num
+    d = F.col(den) if isinstance(den, str) else den
+    return F.try_divide(n.cast("double") * 100, d.cast("double"))
+
+
 def symmetric_deviation(current: Column, previous: Column) -> Column:
     """``100 * |min/max - 1|`` of two non-negative values.
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.functions.columns import DAY, as_date, day_of, in_days, ratio
+from lumen.functions.columns import DAY, as_date, day_of, in_days, percent, ratio
 from lumen.sources.tables import read_table
 
 # Parameters of the sample month the bundled entry points report on.
@@ -91,7 +91,7 @@ def daily_ctr(feed: DataFrame, as_of, days: int = LOOKBACK_DAYS) -> DataFrame:
             .agg(F.count_if(F.col("action") == "like").alias("likes"),
                  F.count_if(F.col("action") == "view").alias("views"),
                  F.avg("user_id").alias("avg_user_id"))
-            .select("day", "likes", "views", (ratio("likes", "views") * 100).alias("ctr_pct"),
+            .select("day", "likes", "views", percent("likes", "views").alias("ctr_pct"),
                     "avg_user_id"))
 
 
@@ -123,7 +123,7 @@ def stickiness(feed: DataFrame, start, end) -> DataFrame:
     daily = pairs.groupBy("day", "month").agg(F.count("*").alias("dau"))
     monthly = pairs.groupBy("month").agg(F.count_distinct("user_id").alias("mau"))
     return (daily.join(monthly, "month")
-            .select("day", "dau", "mau", (ratio("dau", "mau") * 100).alias("stickiness_pct")))
+            .select("day", "dau", "mau", percent("dau", "mau").alias("stickiness_pct")))
 
 
 def _lifecycle_rows(pairs: DataFrame, end: dt.date) -> DataFrame:
@@ -221,7 +221,7 @@ def daily_kpi_report(feed: DataFrame, as_of=None) -> DataFrame:
     churn_pct = churn.select("churn_pct").scalar()
     out = day_stats.select(
         F.lit(yesterday).alias("report_date"),
-        (ratio("likes", "views") * 100).alias("ctr"),
+        percent("likes", "views").alias("ctr"),
         F.col("dau").cast("bigint").alias("dau"),
         churn_pct.alias("churn_pct"),
         ratio("rows", "dau").alias("actions_per_dau"))
@@ -254,7 +254,7 @@ def kpi_report_history(feed: DataFrame, first_as_of, last_as_of) -> DataFrame:
              .agg(F.max("users").alias("max_users"), F.min("users").alias("min_users")))
     return (dates.join(daily, "report_date", "left").join(churn, "report_date", "left")
             .select("report_date",
-                    (ratio("likes", "views") * 100).alias("ctr"),
+                    percent("likes", "views").alias("ctr"),
                     F.coalesce(F.col("dau"), F.lit(0)).cast("bigint").alias("dau"),
                     ((1 - ratio("min_users", "max_users")) * 100).alias("churn_pct"),
                     ratio("rows", "dau").alias("actions_per_dau")))
