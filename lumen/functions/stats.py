@@ -8,11 +8,17 @@ UDFs.  They run on the one-row results of the test statistics.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+# Ship these functions to Python workers by value, so executors need no copy
+# of the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EPS = 1e-15
 _TINY = 1e-300
 

@@ -84,7 +84,7 @@ def mann_whitney_u(samples: DataFrame, value: str, group: str, a, b) -> DataFram
 
 
 def pair_dominance(samples: DataFrame, value: str, group: str, a, b) -> DataFrame:
-    """One row over all (a, b) pairs: pairs, wins (a > b), ties, share = wins / pairs."""
+    """One row over all (a, b) pairs: pairs, wins (a > b), ties, share = wins / pairs, n_a, n_b."""
     rc = rank_counts(samples, value, group, a, b)
     s = rc.agg(F.coalesce(F.sum("c_a"), F.lit(0)).alias("n_a"),
                F.coalesce(F.sum("c_b"), F.lit(0)).alias("n_b"),
@@ -93,4 +93,5 @@ def pair_dominance(samples: DataFrame, value: str, group: str, a, b) -> DataFram
     pairs = (F.col("n_a") * F.col("n_b")).cast("bigint")
     return s.select(pairs.alias("pairs"), F.col("wins").cast("bigint").alias("wins"),
                     F.col("ties").cast("bigint").alias("ties"),
-                    F.try_divide(F.col("wins").cast("double"), pairs.cast("double")).alias("share"))
+                    F.try_divide(F.col("wins").cast("double"), pairs.cast("double")).alias("share"),
+                    F.col("n_a").cast("bigint").alias("n_a"), F.col("n_b").cast("bigint").alias("n_b"))
