@@ -73,3 +73,18 @@ def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
         if condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
+
+
+# Header of the regional statistics CSV as delivered, and the column names used here.
+REGION_CSV_HEADER = {"Субъект": "subject", "Код ОКПД-2": "code", "Округ": "district",
+                     "Месяц": "month", "Год": "year", "Значение": "value"}
+
+
+def read_region_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the delivered regional statistics CSV with explicit types and English names."""
+    from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+    types = {"subject": StringType(), "code": StringType(), "district": StringType(),
+             "month": IntegerType(), "year": IntegerType(), "value": DoubleType()}
+    schema = StructType([StructField(src, types[dst]) for src, dst in REGION_CSV_HEADER.items()])
+    df = spark.read.csv(path, header=True, schema=schema, sep=",")
+    return df.withColumnsRenamed(REGION_CSV_HEADER)
