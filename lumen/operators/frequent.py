@@ -1,0 +1,44 @@
+"""Approximate most frequent items with bounded memory (mergeable Misra-Gries summaries).
+
+Each partition streams its Arrow batches through a summary of at most
+``counters`` items: batch counts are added, and whenever more than
+``counters`` items are held, the (counters+1)-th largest count is subtracted
+from all and non-positive items are dropped.  Summaries of all partitions are
+then summed by a grouped aggregation.  Every estimate is an undercount by at
+most N / (counters + 1), N being the number of input items.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def reduce_summary(counts: pd.Series, counters: int) -> pd.Series:
+    """Keep at most ``counters`` items, lowering every count by the (counters+1)-th largest."""
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    return counts[counts > cut] - cut
+
+
+def _summarize(item: str, counters: int):
+    def run(batches):
+        summary = pd.Series(dtype="int64")
+        for pdf in batches:
+            batch = pdf[item].dropna().value_counts()
+            summary = reduce_summary(summary.add(batch, fill_value=0).astype("int64"), counters)
+        yield pd.DataFrame({item: summary.index.astype(str), "n": summary.to_numpy(dtype="int64")})
+    return run
+
+
+def frequent_items(df: DataFrame, item: str, counters: int) -> DataFrame:
+    """(item, n_approx) summary of ``df[item]``: every item with count > N/(counters+1) is present."""
+    partial = df.select(item).mapInPandas(_summarize(item, counters), f"{item} string, n bigint")
+    return partial.groupBy(item).agg(F.sum("n").alias("n_approx"))
