@@ -127,19 +127,22 @@ def stickiness(feed: DataFrame, start, end) -> DataFrame:
 
 
 def _lifecycle_rows(pairs: DataFrame, end: dt.date) -> DataFrame:
-    """(user_id, day, status) rows from distinct active (user, day) pairs."""
+    """(user_id, day, status) rows from distinct active (user, day) pairs.
+
+    One window pass per user gives the previous and next active day; each
+    active day emits its own status and, when the user is absent the next
+    day (up to ``end``), a 'gone' row for that next day.
+    """
     w = Window.partitionBy("user_id").orderBy("day")
-    marked = pairs.select("user_id", "day",
-                          F.lag("day").over(w).alias("prev_day"),
-                          F.lead("day").over(w).alias("next_day"))
-    active = marked.select(
-        "user_id", "day",
-        F.when(F.col("prev_day") == F.date_sub("day", 1), F.lit("retained"))
-         .otherwise(F.lit("new")).alias("status"))
-    gone = (marked.where((F.col("next_day").isNull() | (F.col("next_day") != F.date_add("day", 1)))
-                         & (F.date_add("day", 1) <= F.lit(end)))
-            .select("user_id", F.date_add("day", 1).alias("day"), F.lit("gone").alias("status")))
-    return active.unionByName(gone)
+    prev_day, next_day = F.lag("day").over(w), F.lead("day").over(w)
+    marked = pairs.select("user_id", "day", prev_day.alias("prev_day"), next_day.alias("next_day"))
+    status = F.when(F.col("prev_day") == F.date_sub("day", 1), F.lit("retained")).otherwise(F.lit("new"))
+    gone = ((F.col("next_day").isNull() | (F.col("next_day") != F.date_add("day", 1)))
+            & (F.date_add("day", 1) <= F.lit(end)))
+    events = F.array(F.struct(F.col("day").alias("d"), status.alias("s")),
+                     F.when(gone, F.struct(F.date_add("day", 1).alias("d"), F.lit("gone").alias("s"))))
+    rows = marked.select("user_id", F.explode(events).alias("e")).where(F.col("e").isNotNull())
+    return rows.select("user_id", F.col("e.d").alias("day"), F.col("e.s").alias("status"))
 
 
 def user_lifecycle(feed: DataFrame, end) -> DataFrame:
