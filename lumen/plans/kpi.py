@@ -15,10 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from lumen.functions.columns import DAY, as_date, day_of, in_days, percent, ratio
+from lumen.sources.sinks import overwrite_partitions
 from lumen.sources.tables import read_table
 
 # Parameters of the sample month the bundled entry points report on.
@@ -66,6 +70,17 @@ def approx_dau(feed: DataFrame, start, end, lg_k: int = 12) -> DataFrame:
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_approx")))
 
 
+def active_users_by_period(feed: DataFrame) -> DataFrame:
+    """Distinct feed users per ISO week (period 'week', starting Monday) and per calendar month."""
+    pairs = active_user_days(feed)
+    stacked = pairs.select("user_id", F.explode(F.array(
+        F.struct(F.lit("week").alias("period"), F.date_trunc("week", "day").cast("date").alias("start")),
+        F.struct(F.lit("month").alias("period"), F.trunc("day", "month").alias("start")))).alias("p"))
+    return (stacked.select("user_id", "p.period", "p.start").distinct()
+            .groupBy(F.col("period"), F.col("start").alias("period_start"))
+            .agg(F.count("*").alias("users")))
+
+
 def events_per_user(feed: DataFrame, day) -> DataFrame:
     """Feed actions per user on one day (repeated rows each count)."""
     day = as_date(day)
@@ -280,12 +295,50 @@ def report_series(feed: DataFrame, as_of) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
+def write_report_history(feed: DataFrame, table: str, first_as_of, last_as_of) -> DataFrame:
+    """Write one report row per day into ``table`` (partitioned by report_date).
+
+    Days already present are left untouched and not recomputed, so a stopped
+    backfill resumes at the first day without a row.  Returns the table.
+    """
+    spark = feed.sparkSession
+    first, last = as_date(first_as_of), as_date(last_as_of)
+    try:
+        present = {r[0] for r in spark.read.parquet(table).select("report_date").distinct().collect()}
+    except AnalysisException:
+        present = set()
+    # report dates are bounded by the calendar range requested
+    missing = [d for d in (first + dt.timedelta(days=i) for i in range((last - first).days + 1))
+               if d - DAY not in present]
+    if missing:
+        rows = kpi_report_history(feed, missing[0], missing[-1]) \
+            .where(F.col("report_date").isin([d - DAY for d in missing]))
+        overwrite_partitions(rows, table, ["report_date"])
+    return spark.read.parquet(table)
+
+
+@dataclass
+class DailyReport:
+    """The morning report row and the series behind its charts."""
+    report: DataFrame
+    series: DataFrame
+
+
+def daily_report(feed: DataFrame, as_of=None) -> DailyReport:
+    as_of = as_date(as_of) if as_of is not None else dt.date.today()
+    return DailyReport(daily_kpi_report(feed, as_of), report_series(feed, as_of))
+
+
 # ---- entry points over a folder of tables ---------------------------------
 
 def dau_job(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
     return dau(_feed(spark, root), start, end)
 
 
+def active_users_by_period_job(spark: SparkSession, root: str) -> DataFrame:
+    return active_users_by_period(_feed(spark, root))
+
+
 def approx_dau_job(spark: SparkSession, root: str, start=MONTH_START, end=MONTH_END) -> DataFrame:
     return approx_dau(_feed(spark, root), start, end)
 

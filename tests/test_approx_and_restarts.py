@@ -183,3 +183,15 @@ def test_letter_classifier_accuracy(spark):
     out = images.letter_classifier_job(spark, scale_dir("sf0.1")).first()
     assert out.n_train + out.n_val + out.n_test > 0 and out.test_accuracy >= 0.5
     assert math.isfinite(out.test_accuracy)
+
+
+def test_report_history_resumes(spark, root):
+    feed = read_table(spark, root, "feed_actions")
+    table = os.path.join(_new_dir(), "reports")
+    kpi.write_report_history(feed, table, D(2024, 4, 2), D(2024, 4, 10))
+    full = kpi.write_report_history(feed, table, D(2024, 4, 2), D(2024, 5, 1))
+    got = {r.report_date: r for r in full.collect()}
+    want = {r.report_date: r for r in kpi.kpi_report_history_job(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for d, r in want.items():
+        assert got[d].dau == r.dau and (got[d].ctr == r.ctr or (got[d].ctr is None and r.ctr is None))
