@@ -249,7 +249,7 @@ def merge_devices(today: DataFrame, previous: DataFrame | None, app: str, day) -
 
 
 def device_update_as_coded(today: DataFrame, snapshot: DataFrame, app: str, day) -> DataFrame:
-    """The update as originally coded: grouped non-null-event rows (greatest ids), followed by
+    """The legacy update rule: grouped non-null-event rows (greatest ids), followed by
     the previous values of devices of each null-event row; no carry-over of absent devices."""
     day = as_date(day)
     a = (today.where(F.col("event_name").isNotNull()).groupBy("external_did")

@@ -158,7 +158,7 @@ def _prow(did, hour, token=None, event="open", day=1):
             "1", "FR", "France")
 
 
-def test_device_merge_contract(spark):
+def test_device_merge_rules(spark):
     yesterday = _snapshot(spark, [("A", D(2024, 3, 31), T(2024, 3, 1), T(2024, 3, 2), "ta", None, None, "app", "1"),
                                   ("B", D(2024, 3, 31), T(2024, 3, 5), T(2024, 3, 6), "tb", None, None, "app", "1")])
     today = _prepared(spark, [_prow("B", 1, "z"), _prow("B", 2, "a"), _prow("B", 3, None), _prow("C", 4, None)])
