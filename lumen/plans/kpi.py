@@ -215,6 +215,30 @@ def cohort_matrix(feed: DataFrame) -> DataFrame:
                     ratio("users", "cohort_size").alias("retention")))
 
 
+def retention_by_source(feed: DataFrame) -> DataFrame:
+    """Retention of every first-seen daily cohort split by acquisition source.
+
+    A user's source is the one on their first row (earliest ``time``; among
+    rows at that time the smallest non-null source).  One row per (cohort
+    day, source, later active day): users active that day, the cohort's size
+    and their ratio.  Rows are first reduced to one per (user, day) with
+    partial aggregation; the per-user window then holds at most one row per
+    active day of the user.
+    """
+    first_of_day = F.min(F.struct(F.col("time"), F.col("source").isNull().alias("no_source"),
+                                  F.col("source"))).alias("first_row")
+    pairs = with_day(feed).groupBy("user_id", "day").agg(first_of_day)
+    first = F.min("first_row").over(Window.partitionBy("user_id"))
+    tagged = pairs.select("day", day_of(first["time"]).alias("cohort_day"), first["source"].alias("source"))
+    cells = tagged.groupBy("cohort_day", "source", "day").agg(F.count("*").alias("users"))
+    # one row per (cohort, source, day): bounded by days x days x sources
+    size = F.max(F.when(F.col("day") == F.col("cohort_day"), F.col("users"))) \
+        .over(Window.partitionBy("cohort_day", "source"))
+    return (cells.withColumn("cohort_size", size)
+            .select("cohort_day", "source", "day", F.datediff("day", "cohort_day").alias("day_number"),
+                    "users", "cohort_size", ratio("users", "cohort_size").alias("retention")))
+
+
 def _report_message(ctr, dau_, churn, actions) -> F.Column:
     return F.format_string(
         "Feed report for %s: CTR %s, DAU %s, monthly churn %s, actions per user %s",
@@ -385,6 +409,10 @@ def cohort_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return cohort_matrix(_feed(spark, root))
 
 
+def retention_by_source_job(spark: SparkSession, root: str) -> DataFrame:
+    return retention_by_source(_feed(spark, root))
+
+
 def daily_kpi_report_job(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
     return daily_kpi_report(_feed(spark, root), as_of)
 

@@ -215,3 +215,32 @@ def test_split_counts_per_label(spark):
     assert again == {r.image_id: r.split for r in split.collect()}
     labels = {r.label: r.label_index for r in images.label_index(imgs).collect()}
     assert labels == {"А": 0, "Б": 1}
+
+
+def test_retention_by_source_uses_first_row_source(spark):
+    rows = [
+        (1, T(2024, 4, 1, 9), "organic"), (1, T(2024, 4, 2, 9), "ads"),      # later source ignored
+        (2, T(2024, 4, 1, 8), "organic"), (2, T(2024, 4, 1, 8), "ads"),      # tie at first time: smallest
+        (2, T(2024, 4, 3, 0), "ads"), (2, T(2024, 4, 3, 23, 59), "ads"),
+        (3, T(2024, 4, 2, 23, 59, 59), "organic"), (3, T(2024, 4, 3, 0, 0, 1), "organic"),
+        (4, T(2024, 4, 1, 12), "organic"), (4, T(2024, 4, 1, 12), "organic"),  # repeated row
+    ]
+    feed = spark.createDataFrame(rows, "user_id bigint, time timestamp, source string")
+    got = {(r.cohort_day, r.source, r.day): (r.day_number, r.users, r.cohort_size, r.retention)
+           for r in kpi.retention_by_source(feed).collect()}
+    first = {}
+    for u, t, s in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        first.setdefault(u, (t.date(), s))
+    days = {(u, t.date()) for u, t, _ in rows}
+    expected = {}
+    for (u, d) in days:
+        key = (*first[u], d)
+        expected[key] = expected.get(key, 0) + 1
+    size = {}
+    for c, s in first.values():
+        size[(c, s)] = size.get((c, s), 0) + 1
+    assert set(got) == set(expected)
+    for (c, s, d), n in expected.items():
+        assert got[(c, s, d)] == ((d - c).days, n, size[(c, s)], n / size[(c, s)])
+    assert first[2] == (D(2024, 4, 1), "ads") and got[(D(2024, 4, 1), "ads", D(2024, 4, 3))][:3] == (2, 1, 1)
+    assert size[(D(2024, 4, 1), "organic")] == 2 and first[3] == (D(2024, 4, 2), "organic")
