@@ -27,17 +27,20 @@ VACANCY_COLUMNS = ["response_id", "fetched_at", "search_text", "items"]
 IMAGE_COLUMNS = ["image_id", "origin", "height", "width", "n_channels", "mode", "data"]
 
 
-def read_vacancy_responses(spark: SparkSession, path: str, search_text: str | None = None) -> DataFrame:
+def read_vacancy_responses(spark: SparkSession, path: str, search_text: str | None = None,
+                           skip_corrupt: bool = False) -> DataFrame:
     """One row per response file: (response_id, fetched_at, search_text, items).
 
     ``response_id`` is a 64-bit hash of the file path, ``fetched_at`` the
     file's modification time and ``search_text`` the query the responses
     answer (the documents themselves do not carry it).  Files are split over
-    tasks; a file is one document, so it is never split itself.
+    tasks; a file is one document, so it is never split itself.  A file that
+    is not valid JSON (e.g. a truncated download) fails the read, or is left
+    out with ``skip_corrupt``; it never counts as a response without items.
     """
     use_utc(spark)
-    raw = (spark.read.schema(RESPONSE).option("multiLine", "true").option("mode", "PERMISSIVE")
-           .json(path))
+    mode = "DROPMALFORMED" if skip_corrupt else "FAILFAST"
+    raw = spark.read.schema(RESPONSE).option("multiLine", "true").option("mode", mode).json(path)
     meta = F.col("_metadata")
     return raw.select(
         F.xxhash64(meta["file_path"]).cast(LongType()).alias("response_id"),

@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pytest
 
 from lumen.plans import images, text
 from lumen.sources.files import (IMAGE_COLUMNS, VACANCY_COLUMNS, load_catalog_table,
@@ -89,3 +90,15 @@ def test_catalog_table_load_replaces_repeated_partitions(spark):
     assert spark.table(name).where("event_date = '2024-01-02'").count() == 2
     spark.sql(f"DROP TABLE {name}")
     assert not os.path.exists(os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), name))
+
+
+def test_truncated_response_fails_or_is_skipped(spark, tmp_path):
+    # made-up responses: one complete, one cut off in the middle of an item
+    (tmp_path / "ok.json").write_text(json.dumps({"items": [{"id": "7", "name": "Analyst",
+                                                              "snippet": {"requirement": "SQL",
+                                                                          "responsibility": " dashboards"}}]}))
+    (tmp_path / "cut.json").write_text('{"items": [{"id": "8", "name": "Eng')
+    with pytest.raises(Exception):
+        read_vacancy_responses(spark, str(tmp_path)).collect()
+    kept = read_vacancy_responses(spark, str(tmp_path), skip_corrupt=True).collect()
+    assert len(kept) == 1 and kept[0]["items"][0]["id"] == "7"
