@@ -221,15 +221,18 @@ def retention_by_source(feed: DataFrame) -> DataFrame:
     A user's source is the one on their first row (earliest ``time``; among
     rows at that time the smallest non-null source).  One row per (cohort
     day, source, later active day): users active that day, the cohort's size
-    and their ratio.  Rows are first reduced to one per (user, day) with
-    partial aggregation; the per-user window then holds at most one row per
-    active day of the user.
+    and their ratio.  Rows are first reduced to one per (user, day, source)
+    by a hash aggregate with map-side combine; the per-user window then holds
+    at most one row per active day and source of the user, and the rows it
+    returns stay partitioned by user for the per-(user, day) step.
     """
-    first_of_day = F.min(F.struct(F.col("time"), F.col("source").isNull().alias("no_source"),
-                                  F.col("source"))).alias("first_row")
-    pairs = with_day(feed).groupBy("user_id", "day").agg(first_of_day)
-    first = F.min("first_row").over(Window.partitionBy("user_id"))
-    tagged = pairs.select("day", day_of(first["time"]).alias("cohort_day"), first["source"].alias("source"))
+    per_source = with_day(feed).groupBy("user_id", "day", "source").agg(F.min("time").alias("time"))
+    first_row = F.struct(F.col("time"), F.col("source").isNull().alias("no_source"), F.col("source"))
+    first = F.min(first_row).over(Window.partitionBy("user_id"))
+    tagged = (per_source.select("user_id", "day", first.alias("first"))
+              .groupBy("user_id", "day")
+              .agg(day_of(F.first("first.time")).alias("cohort_day"),
+                   F.first("first.source").alias("source")))
     cells = tagged.groupBy("cohort_day", "source", "day").agg(F.count("*").alias("users"))
     # one row per (cohort, source, day): bounded by days x days x sources
     size = F.max(F.when(F.col("day") == F.col("cohort_day"), F.col("users"))) \
