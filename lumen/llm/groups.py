@@ -1,15 +1,15 @@
 """Group facts on every row, and connected components, without hot tasks.
 
-A group of equal keys may hold a large share of all rows.  Both helpers first
+A group of equal keys may hold a large share of all rows.  ``group_table`` and ``spread``
 reduce each group inside small salted parts and send the result back to those
-parts, so no task ever receives a whole group.
+parts, so no task ever receives a whole group of rows.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.session import shared_dir
@@ -53,29 +53,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger neighbour of a node is hung below the node's smallest neighbour,
     then every node and its smaller neighbours below the smallest of them.
     Both keep components intact and end in one star around each smallest node.
+    Only pairs of numbers meet at a node, and Spark spills them where they are many.
     """
-    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                   .distinct(), "edges")
-    before = None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = (_nearest(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "least").alias("v"))
-                 .distinct())
-        hung = _nearest(edges)
-        edges = stored(hung.select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v"))
-                       .where("u <> v").distinct(), "edges")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    least = F.least("u", F.min("v").over(Window.partitionBy("u")))
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    changed = True
+    while changed:
+        sides = F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
+        hung = (edges.select(sides.alias("e")).select("e.u", "e.v").withColumn("least", least).where("v > u")
+                .select(F.col("v").alias("u"), F.col("least").alias("v"), (F.col("least") < F.col("u")).alias("moved")))
+        below = hung.withColumn("least", least)
+        ends = F.array(F.struct("u", "moved"), F.struct(F.col("v").alias("u"), (F.col("least") < F.col("v")).alias("moved")))
+        edges = stored(below.select(F.explode(ends).alias("e"), "least").where("e.u <> least")
+                       .groupBy(F.col("e.u").alias("u"), F.col("least").alias("v")).agg(F.max("e.moved").alias("moved")),
+                       "edges")
+        changed = bool(edges.agg(F.max("moved")).first()[0])
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
 
 
-def _nearest(edges: DataFrame) -> DataFrame:
-    """Edges (u, v) with the smallest neighbour of u as ``least``."""
-    return spread(edges, group_table(edges, "u", "v").drop("size"), "u", "v")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
