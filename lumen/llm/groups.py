@@ -8,7 +8,9 @@ parts, so no task ever receives a whole group of rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,5 +74,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Regroup batches of rows that stand in the order of ``key`` so that none ends inside a key."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = (batch[key] == batch[key].iat[-1]).to_numpy()
+        if held and (held[0][key].iat[0] != batch[key].iat[-1] or not last.all()):
+            yield pd.concat([*held, batch[~last]])
+            held = []
+        elif not held and not last.all():
+            yield batch[~last]
+        held.append(batch[last])
+    if held:
+        yield pd.concat(held)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

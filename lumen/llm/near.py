@@ -10,7 +10,6 @@ sets decide.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumen.llm.groups import connected_components, group_table, read_table, spread, stored
+from lumen.llm.groups import connected_components, group_table, read_table, spread, stored, whole_groups
 from lumen.llm.words import SPACE, RunHasher, blocks, codes, mixed, run_starts
 
 REGISTERS, BAND = 256, 8
@@ -181,19 +180,11 @@ def candidate_links(signed: DataFrame, percent: int, block: int = BLOCK_ROWS) ->
     members = in_blocks(bands.join(shared, "band"), "band", F.col("n"), block)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame({"part": [], "doc_id": [], "marks": []})
-        for batch in itertools.chain(batches, [None]):  # a part may go on in the next batch
-            if batch is not None:
-                held = pd.concat([held, batch]) if len(held) else batch
-                whole = (held["part"] != held["part"].iat[-1]).to_numpy() if len(held) else np.zeros(0, bool)
-            else:
-                whole = np.ones(len(held), bool)
-            ready, held = held[whole], held[~whole]
-            if len(ready):
-                marks = np.frombuffer(b"".join(ready["marks"]), np.uint8).reshape(len(ready), -1)
-                a, b = plausible_pairs(ready["part"].to_numpy(np.int64), marks, percent)
-                ids, label = ready["doc_id"].to_numpy(np.int64), forest(len(ready), a, b)
-                yield pd.DataFrame({"a": ids, "b": ids[label]})[label != np.arange(len(ids))].drop_duplicates()
+        for ready in whole_groups(batches, "part"):
+            marks = np.frombuffer(b"".join(ready["marks"]), np.uint8).reshape(len(ready), -1)
+            a, b = plausible_pairs(ready["part"].to_numpy(np.int64), marks, percent)
+            ids, label = ready["doc_id"].to_numpy(np.int64), forest(len(ready), a, b)
+            yield pd.DataFrame({"a": ids, "b": ids[label]})[label != np.arange(len(ids))].drop_duplicates()
 
     return (members.join(signed.select("doc_id", "marks"), "doc_id").select("part", "doc_id", "marks")
             .repartition("part").sortWithinPartitions("part", "doc_id").mapInPandas(link, "a long, b long"))
