@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Only pairs of numbers meet at a node, and Spark spills them where they are many.
     """
     least = F.least("u", F.min("v").over(Window.partitionBy("u")))
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     changed = True
     while changed:
         sides = F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))

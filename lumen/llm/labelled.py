@@ -32,4 +32,5 @@ def fit_in_task(documents: DataFrame, labels: DataFrame, target: str, rows: int,
         held = held.sort_values(["doc_id", "text"], kind="stable")
         yield pd.DataFrame({"model": [fit(held["text"].tolist(), held["label"].astype(int).tolist())]})
 
-    return bytes(sample.coalesce(1).mapInPandas(train, "model binary").first()["model"])
+    found = sample.coalesce(1).mapInPandas(train, "model binary").first()
+    return bytes(found["model"]) if found else fit([], [])

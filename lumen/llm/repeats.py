@@ -92,16 +92,26 @@ def find_anchors(documents: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         anchors = Anchors(length)
         for batch in batches:
-            ids, at = batch["doc_id"].to_numpy(), 0
+            ids, at, parts = batch["doc_id"].to_numpy(), 0, []
             for data, offsets in blocks(batch["text"].to_pylist()):
                 found = anchors(data, offsets)
                 found.insert(0, "doc_id", ids[at + found.pop("text").to_numpy(np.int64)])
                 at += len(offsets) - 1
-                yield pa.RecordBatch.from_pandas(found, schema, preserve_index=False)
+                parts.append(found)
+            if parts:
+                yield pa.RecordBatch.from_pandas(_settled_here(pd.concat(parts)), schema, preserve_index=False)
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("n", pa.int32()), ("anchor", pa.int64()),
-                        ("context", pa.int64())])
-    return documents.mapInArrow(find, "doc_id long, start int, n int, anchor long, context long")
+                        ("context", pa.int64()), ("settled", pa.bool_())])
+    return documents.mapInArrow(find, "doc_id long, start int, n int, anchor long, context long, settled boolean")
+
+
+def _settled_here(found: pd.DataFrame) -> pd.DataFrame:
+    """Mark runs that the same batch holds earlier; a number of their own keeps them from meeting in one task."""
+    found = found.sort_values(["anchor", "context", "doc_id", "start"])
+    settled = found.duplicated(["anchor", "context"]).to_numpy()
+    own = mixed(mixed(found["doc_id"].to_numpy(np.int64).view(np.uint64)) + found["start"].to_numpy(np.int64).view(np.uint64))
+    return found.assign(anchor=np.where(settled, own.view(np.int64), found["anchor"]), settled=settled)
 
 
 def equal_strings(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -222,10 +232,10 @@ def repeated_strings(documents: DataFrame, length: int = LENGTH, crowd: int = CR
     anchors = find_anchors(documents, length).repartition("anchor")
     same, of = Window.partitionBy("anchor", "context").orderBy("doc_id", "start"), Window.partitionBy("anchor")
     met = stored(
-        anchors.withColumn("earlier", F.row_number().over(same) > 1)
+        anchors.withColumn("earlier", F.col("settled") | (F.row_number().over(same) > 1))
         .withColumn("open", F.min("context").over(of) < F.max("context").over(of))
         .withColumn("crowd", F.count(F.when(~F.col("earlier"), 1)).over(of))
-        .where("earlier or open").drop("context"), "anchors")
+        .where("earlier or open").drop("context", "settled"), "anchors")
     blocks_ = F.ceil(F.col("crowd") / crowd)
     wanted = met.where("not earlier").select(
         "doc_id", F.struct("start", "n", F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), blocks_)).alias("part"),
