@@ -28,6 +28,9 @@ SHARD_IDS = 2_000_000
 FORMAT = ("part int, start long, n_ids long, doc_ids array<long>, ends array<long>, symbols binary, "
           "rules binary, rounds array<long>, lengths array<long>")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+#: Byte-level vocabularies write a byte as its Latin-1 character if that is visible, else as the next one from 256 on.
+_HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
+_BYTE_NAMES = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 def token_table(tokenizer_file: str) -> ChunkTable:
@@ -36,8 +39,24 @@ def token_table(tokenizer_file: str) -> ChunkTable:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-    return ChunkTable(_BEFORE_WORD.split,
-                      lambda chunks: [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    model = tokenizer.model
+    marks = {mark: model.token_to_id(mark) for mark in (".", ",")}
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        # letters after one blank at most are one word to the tokenizer: its model can take them without the steps before
+        out: list[list[int] | None] = []
+        for chunk in chunks:
+            word = chunk[:-1] if chunk[-1:] in marks else chunk
+            if word.removeprefix(" ").isalpha():
+                ids = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(_BYTE_NAMES))]
+                out.append(ids if word is chunk else [*ids, marks[chunk[-1]]])
+            else:
+                out.append(None)
+        rest = [chunk for chunk, ids in zip(chunks, out) if ids is None]
+        others = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(others).ids if ids is None else ids for ids in out]
+
+    return ChunkTable(_BEFORE_WORD.split, encode)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
