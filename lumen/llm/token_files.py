@@ -39,7 +39,7 @@ def token_table(tokenizer_file: str) -> ChunkTable:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
-    model = tokenizer.model
+    model, blank = tokenizer.model, chr(_BYTE_NAMES[0x20])
     marks = {mark: model.token_to_id(mark) for mark in (".", ",")}
 
     def encode(chunks: list[str]) -> list[list[int]]:
@@ -48,7 +48,9 @@ def token_table(tokenizer_file: str) -> ChunkTable:
         for chunk in chunks:
             word = chunk[:-1] if chunk[-1:] in marks else chunk
             if word.removeprefix(" ").isalpha():
-                ids = [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(_BYTE_NAMES))]
+                name = (word.replace(" ", blank) if word.isascii()
+                        else word.encode().decode("latin-1").translate(_BYTE_NAMES))
+                ids = [token.id for token in model.tokenize(name)]
                 out.append(ids if word is chunk else [*ids, marks[chunk[-1]]])
             else:
                 out.append(None)
