@@ -65,12 +65,12 @@ def mann_whitney_u(samples: DataFrame, value: str, group: str, a, b) -> DataFram
     with tie-corrected variance and a 0.5 continuity correction, capped at 1.
     """
     rc = rank_counts(samples, value, group, a, b)
-    t = F.col("c_a") + F.col("c_b")
+    t = (F.col("c_a") + F.col("c_b")).cast("double")  # its cube passes 64 bits from about two million ties on
     mid_rank = F.col("c_a_before") + F.col("c_b_before") + (t + 1) / 2.0
     s = rc.agg(F.coalesce(F.sum("c_a"), F.lit(0)).alias("n_a"),
                F.coalesce(F.sum("c_b"), F.lit(0)).alias("n_b"),
                F.sum(F.col("c_a") * mid_rank).alias("rank_sum_a"),
-               F.coalesce(F.sum(t * t * t - t), F.lit(0)).alias("tie_term"))
+               F.coalesce(F.sum(t * t * t - t), F.lit(0.0)).alias("tie_term"))
     n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     n = n_a + n_b
     ok = (F.col("n_a") > 0) & (F.col("n_b") > 0)

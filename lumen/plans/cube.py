@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.functions.columns import as_date, day_of, gender_label, in_days
-from lumen.session import run_dir
-from lumen.sources.sinks import overwrite_partitions
+from lumen.session import run_dir, utc_today
 from lumen.sources.tables import read_table
 
 DEMOGRAPHICS = ("gender", "age", "os")
@@ -128,11 +127,12 @@ def activity_cube_load(feed: DataFrame, msgs: DataFrame, table_path: str, day=No
     the day's partition is replaced, so reruns add no duplicates.  Returns the
     day's rows read back from the table.
     """
-    day = as_date(day) if day is not None else dt.date.today() - dt.timedelta(days=1)
+    day = as_date(day) if day is not None else utc_today() - dt.timedelta(days=1)
     cube = cube_by_dimension(load_groups(feed, msgs, day)).select(*CUBE_COLUMNS)
-    overwrite_partitions(cube, table_path, ["event_date"])
+    # the day's folder is written by name, so that a day without rows replaces earlier ones too
+    cube.drop("event_date").write.mode("overwrite").parquet(f"{table_path}/event_date={day}")
     spark = feed.sparkSession
-    return (spark.read.parquet(table_path).where(F.col("event_date") == F.lit(day))
+    return (spark.read.schema(cube.schema).parquet(table_path).where(F.col("event_date") == F.lit(day))
             .select(*CUBE_COLUMNS))
 
 

@@ -24,7 +24,6 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from pyspark.sql.utils import AnalysisException
 
 from lumen.functions.columns import DAY, as_date, latest_non_null
-from lumen.operators.joins import broadcast_if_small
 from lumen.session import run_dir
 from lumen.sources.sinks import overwrite_partitions
 from lumen.sources.tables import check_columns, read_table
@@ -85,7 +84,7 @@ def system_one_rows(raw1: DataFrame) -> DataFrame:
 def unify_sys1(raw1: DataFrame, geo: DataFrame, how: str = "inner") -> DataFrame:
     """System 1 rows with a country match (``how='left'`` keeps the others with a null code)."""
     check_columns(geo, "geo_countries")
-    dim = broadcast_if_small(geo.select("device_locale", "country_iso_code"))
+    dim = geo.select("device_locale", "country_iso_code")
     return system_one_rows(raw1).join(dim, "device_locale", how).select(*PREPARED_COLUMNS)
 
 
@@ -102,7 +101,7 @@ def unify_sys2(raw2: DataFrame) -> DataFrame:
 
 def unmatched_locales(raw1: DataFrame, geo: DataFrame) -> DataFrame:
     """System 1 rows the country match drops, per upload day and locale prefix."""
-    dim = broadcast_if_small(geo.select("device_locale"))
+    dim = geo.select("device_locale")
     rows = raw1.select("date", "device_id", locale_prefix().alias("device_locale"))
     dropped = rows.join(dim, "device_locale", "left_anti")
     return (dropped.groupBy("date", "device_locale")
@@ -180,7 +179,7 @@ def prepare_logs_month(spark: SparkSession, raw1: DataFrame, raw2: DataFrame, ge
     rows = prepared_month(raw1, raw2, geo)
     done = _written_partitions(spark, table)
     if done is not None:
-        rows = rows.join(broadcast_if_small(done), ["internal_app_id", "date"], "left_anti")
+        rows = rows.join(done, ["internal_app_id", "date"], "left_anti")
     overwrite_partitions(rows.select(*PREPARED_COLUMNS), table, ["internal_app_id", "date"])
     return spark.read.schema(PREPARED_SCHEMA).parquet(table).select(*PREPARED_COLUMNS)
 
@@ -267,7 +266,9 @@ def read_device_partition(spark: SparkSession, table: str, app: str, day: dt.dat
     path = partition_path(table, app, day)
     try:
         df = spark.read.schema(DEVICE_FILE_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if not df.inputFiles():
         return None
@@ -288,6 +289,12 @@ def update_devices_table(spark: SparkSession, today: DataFrame, table: str, app:
         previous = start
     out = merge_devices(today, previous, app, day)
     out.drop("date", "internal_app_id").write.mode("overwrite").parquet(partition_path(table, app, day))
+    return device_day(spark, table, app, day)
+
+
+def device_day(spark: SparkSession, table: str, app: str, day) -> DataFrame:
+    """The device table of a day that was written, with its day and application."""
+    day = as_date(day)
     return read_device_partition(spark, table, app, day).select(
         "external_did", F.lit(day).alias("date"), "first_event_datetime", "last_event_datetime", *IDS,
         F.lit(app).alias("internal_app_id"))
@@ -419,5 +426,6 @@ def update_devices_table_job(spark: SparkSession, root: str, day=MONTH_START,
 def device_table_backfill_job(spark: SparkSession, root: str) -> DataFrame:
     raw1, _, geo = _raw(spark, root)
     prepared = unify_sys1(raw1, geo).where(F.col("event_name").isNotNull())
-    return device_table_as_of(prepared.where(F.col("date") >= F.lit(MONTH_START)),
-                              _snapshot(spark, root, "1"), "1", MONTH_END)
+    table = run_dir(spark, "devices")
+    backfill_devices(spark, prepared, table, "1", MONTH_START, MONTH_END, _snapshot(spark, root, "1"))
+    return device_day(spark, table, "1", MONTH_END)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lumen.functions.columns import DAY, as_date, day_of, in_days, percent, ratio
+from lumen.session import run_dir, utc_today
 from lumen.sources.sinks import overwrite_partitions
 from lumen.sources.tables import read_table
 
@@ -254,7 +255,7 @@ def _report_message(ctr, dau_, churn, actions) -> F.Column:
 
 def daily_kpi_report(feed: DataFrame, as_of=None) -> DataFrame:
     """One row for yesterday: CTR, DAU, churn of the cohort of ``as_of - 30``, actions per DAU and text."""
-    as_of = as_date(as_of) if as_of is not None else dt.date.today()
+    as_of = as_date(as_of) if as_of is not None else utc_today()
     yesterday = as_of - DAY
     cohort_day = as_of - dt.timedelta(days=LOOKBACK_DAYS)
     day_stats = (feed.where(in_days("time", yesterday, yesterday))
@@ -352,7 +353,7 @@ class DailyReport:
 
 
 def daily_report(feed: DataFrame, as_of=None) -> DailyReport:
-    as_of = as_date(as_of) if as_of is not None else dt.date.today()
+    as_of = as_date(as_of) if as_of is not None else utc_today()
     return DailyReport(daily_kpi_report(feed, as_of), report_series(feed, as_of))
 
 
@@ -422,7 +423,9 @@ def daily_kpi_report_job(spark: SparkSession, root: str, as_of=REPORT_AS_OF) ->
 
 def kpi_report_history_job(spark: SparkSession, root: str, first_as_of=MONTH_START + DAY,
                            last_as_of=REPORT_AS_OF) -> DataFrame:
-    return kpi_report_history(_feed(spark, root), first_as_of, last_as_of)
+    feed = _feed(spark, root)
+    names = kpi_report_history(feed, first_as_of, last_as_of).columns
+    return write_report_history(feed, run_dir(spark, "report-history"), first_as_of, last_as_of).select(names)
 
 
 def report_series_job(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:

@@ -30,6 +30,10 @@ REPORT_CODE = "10.51.1"
 REPORT_MONTH, REPORT_YEAR = 3, 2024
 
 
+#: Quantities are summed as decimals: binary fractions would round sums that end in .5 either way.
+QUANTITY = "decimal(20,4)"
+
+
 def previous_month(m: int, y: int) -> tuple[int, int]:
     return (m - 1, y) if m > 1 else (12, y - 1)
 
@@ -60,11 +64,11 @@ def slice_values(stats: DataFrame, m: int, y: int, by: list[str]) -> DataFrame:
     aggs = []
     for k in range(1, 6):
         s = F.col(f"_s{k}")
-        aggs += [F.count_if(s).alias(f"_n{k}"), F.sum(F.when(s, F.col("value"))).alias(f"_v{k}")]
+        aggs += [F.count_if(s).alias(f"_n{k}"), F.sum(F.when(s, F.col("value").cast(QUANTITY))).alias(f"_v{k}")]
     g = rows.groupBy(*by, F.col("t.key").alias("district"), F.col("t.total").alias("_total")).agg(*aggs)
     vals = []
     for k in range(1, 6):
-        rounded = F.bround(F.coalesce(F.col(f"_v{k}"), F.lit(0.0)), 0).cast("bigint")
+        rounded = F.bround(F.coalesce(F.col(f"_v{k}"), F.lit(0)), 0).cast("bigint")
         vals.append(F.when(F.col("_total") | (F.col(f"_n{k}") > 0), rounded).alias(f"value_{k}"))
     return g.select(*by, "district", *vals)
 
@@ -88,7 +92,10 @@ def _sign(label: Column) -> Column:
 def regional_report(stats: DataFrame, code: str = REPORT_CODE, month: int = REPORT_MONTH,
                     year: int = REPORT_YEAR) -> DataFrame:
     """District rows plus the country total for one code, with deltas, labels and colour flags."""
-    base = _with_deltas(slice_values(stats.where(F.col("code") == code), month, year, []))
+    rows = stats.where(F.col("code") == code).select("district", "month", "year", "value")
+    # a row without district and value: the total row is there even if the code has no rows
+    nothing = stats.sparkSession.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes])
+    base = _with_deltas(slice_values(rows.unionByName(nothing), month, year, []))
     out = base
     for k in (1, 2, 3):
         out = out.withColumn(f"label_{k}", _label(f"delta_{k}")) \
