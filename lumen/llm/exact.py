@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lumen.llm.groups import group_table, read_table, spread
+from lumen.llm.groups import group_table, read_table, spread, stored
 
 #: Whitespace runs other than one single space; replacing these by one space normalises a text.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -86,9 +86,10 @@ def find_exact_copies(documents: DataFrame, name_bytes: int = 8) -> DataFrame:
     chunked = (documents.select("doc_id", normalised().alias("whole"))
                .select("doc_id", F.sha2("whole", 256).alias("text_sha256"), chunks_of("whole").alias("chunks")))
     width = verified_name_bytes(chunked, name_bytes)
-    recipes = chunked.select(
+    # written once: the texts are not cut again for each use of their recipes
+    recipes = stored(chunked.select(
         "doc_id", "text_sha256",
-        F.array_join(F.transform("chunks", lambda c: chunk_name(c, width)), "").alias("recipe"))
+        F.array_join(F.transform("chunks", lambda c: chunk_name(c, width)), "").alias("recipe")), "recipes")
     found = spread(recipes, group_table(recipes, "recipe", "doc_id"), "recipe", "doc_id")
     return found.select("doc_id", F.col("least").alias("keep_id"), F.col("size").alias("group_size"),
                         F.col("doc_id").eqNullSafe(F.col("least")).alias("kept"), "text_sha256")
