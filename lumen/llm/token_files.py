@@ -27,31 +27,34 @@ from lumen.session import shared_dir
 SHARD_IDS = 2_000_000
 FORMAT = ("part int, start long, n_ids long, doc_ids array<long>, ends array<long>, symbols binary, "
           "rules binary, rounds array<long>, lengths array<long>")
-_BEFORE_WORD = re.compile(r"(?= \S)")
+_BEFORE_WORD = re.compile(r"(?=[ \n]\S)")
 #: Byte-level vocabularies write a byte as its Latin-1 character if that is visible, else as the next one from 256 on.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
 _BYTE_NAMES = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 def token_table(tokenizer_file: str) -> ChunkTable:
-    """Chunk table of a byte-level BPE tokenizer, which always cuts before a blank that a word follows."""
+    """Chunk table of a byte-level BPE tokenizer, which always cuts before a blank or line end that a word follows."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
     model, blank = tokenizer.model, chr(_BYTE_NAMES[0x20])
-    marks = {mark: model.token_to_id(mark) for mark in (".", ",")}
+    marks = {mark: [model.token_to_id(mark)] for mark in (".", ",")}
+    line_end = [model.token_to_id(chr(_BYTE_NAMES[0x0A]))]
 
     def encode(chunks: list[str]) -> list[list[int]]:
         # letters after one blank at most are one word to the tokenizer: its model can take them without the steps before
         out: list[list[int] | None] = []
         for chunk in chunks:
-            word = chunk[:-1] if chunk[-1:] in marks else chunk
+            last = marks.get(chunk[-1:], [])
+            word = chunk[:-1] if last else chunk
+            first = line_end if word[:1] == "\n" else []
+            word = word[1:] if first else word
             if word.removeprefix(" ").isalpha():
                 name = (word.replace(" ", blank) if word.isascii()
                         else word.encode().decode("latin-1").translate(_BYTE_NAMES))
-                ids = [token.id for token in model.tokenize(name)]
-                out.append(ids if word is chunk else [*ids, marks[chunk[-1]]])
+                out.append([*first, *[token.id for token in model.tokenize(name)], *last])
             else:
                 out.append(None)
         rest = [chunk for chunk, ids in zip(chunks, out) if ids is None]
