@@ -2,8 +2,9 @@
 
 The bin count follows the "auto" rule: the larger of Sturges'
 ``ceil(log2 n) + 1`` and the Freedman-Diaconis count
-``ceil((hi - lo) / (2 IQR n^(-1/3)))`` (dropped when IQR is 0).  The range and
-quartiles come from one global aggregate, used as scalar subqueries.
+``ceil((hi - lo) / (2 IQR n^(-1/3)))`` (dropped when IQR is 0).  Range and
+quartiles are scalar subqueries; the exact quartiles are looked up among the
+ranked distinct values, so these never meet in one task.
 """
 
 from __future__ import annotations
@@ -11,14 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumen.operators.ordering import exclusive_prefix_sums
+
+
+def exact_quantiles(values: DataFrame, value: str, shares: list[float]) -> DataFrame:
+    """One row, ``q`` (array): the quantile of each share, interpolated between neighbouring values."""
+    counted = values.where(F.col(value).isNotNull()).groupBy(F.col(value).cast("double").alias("v")).agg(
+        F.count("*").alias("n"))
+    ranked = exclusive_prefix_sums(counted, ["v"], {"n": "n"})
+    last = counted.agg(F.sum("n") - 1).scalar()
+
+    def value_at(place):
+        return F.max(F.when((F.col("n_before") <= place) & (place < F.col("n_before") + F.col("n")), F.col("v")))
+
+    ends = [(value_at(F.floor(last * share)), value_at(F.ceil(last * share)), last * share % 1) for share in shares]
+    return ranked.agg(F.array(*[low + part * (high - low) for low, high, part in ends]).alias("q"))
+
 
 def shared_histogram(samples: DataFrame, value: str, group: str) -> DataFrame:
     """(group, bin, lower, users) over non-null ``value``; all groups share one set of bins."""
     v = F.col(value).cast("double")
     vals = samples.where(F.col(value).isNotNull())
-    # percentile keeps one counter per distinct value, not per row
-    stats = vals.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n"),
-                     F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    stats = vals.agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(v).alias("n")).withColumn(
+        "q", exact_quantiles(vals, value, [0.25, 0.75]).scalar())
     n = F.col("n").cast("double")
     iqr = F.col("q")[1] - F.col("q")[0]
     sturges = F.ceil(F.log2(n)) + 1

@@ -3,10 +3,11 @@
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lumen.operators import two_sample
+from lumen.operators import histogram, ordering, two_sample
 from lumen.plans import cube, images, region
 from lumen.streaming import jobs, state
 
@@ -56,3 +57,53 @@ def test_streams_read_folders_of_part_files(spark, tmp_path):
     of_folder, of_file = (jobs.dau_stream(spark, state.read_table_stream(spark, str(r), "feed_actions"), str(tmp_path / w))
                           for r, w in ((tmp_path, "a"), (root, "b")))
     assert sorted(of_folder.collect()) == sorted(of_file.collect())
+
+
+def test_alerts_vanish_when_later_rows_settle_them(spark, tmp_path):
+    feed = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/feed_actions.parquet")
+    messages = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/message_actions.parquet").limit(0)
+
+    def views(day, users):
+        row = feed.limit(1).drop("user_id", "time", "action")
+        return (row.crossJoin(spark.createDataFrame([(u,) for u in users], "user_id long"))
+                .withColumn("time", F.lit(f"2024-04-{day} 10:00:00").cast("timestamp"))
+                .withColumn("action", F.lit("view")).select(feed.columns))
+
+    messages.write.parquet(str(tmp_path / "message_actions.parquet"))
+    alerts = []
+    for rows in (views(10, range(8)).unionByName(views(11, range(2))), views(11, range(2, 8))):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "feed_actions.parquet"))
+        alerts.append(jobs.slot_anomaly_stream_job(spark, str(tmp_path), str(tmp_path / "work")).count())
+    assert alerts[0] > 0 and alerts[1] == 0
+
+
+def test_newest_rows_after_a_replayed_batch(spark, tmp_path):
+    table = str(tmp_path / "users")
+    for batch, rows in ((0, [(1, 1), (2, 1)]), (1, [(2, 5)]), (1, [(2, 5)])):
+        state.write_changes(spark.createDataFrame(rows, "user long, n long"), table, batch)
+    assert sorted(map(tuple, state.newest_rows(spark, table, ["user"]).collect())) == [(1, 1), (2, 5)]
+
+
+@pytest.mark.parametrize("parts", [2, 7, 300])
+def test_positions_with_ties_and_nulls(spark, parts):
+    rows = spark.createDataFrame([(None if i % 10 == 0 else float(i % 7), i) for i in range(200)], "x double, i long")
+    got = [r.i for r in ordering.with_positions(rows, F.col("x"), "at", parts, ["i"]).orderBy("at").collect()]
+    assert got == [r.i for r in rows.orderBy("x", "i").collect()]
+
+
+def test_exact_quantiles_equal_the_built_in(spark):
+    rows = spark.range(1001).select((F.col("id") * 37 % 101 / 7).alias("x"))
+    for some in (rows, rows.limit(1), rows.limit(2), rows.limit(10)):
+        got = histogram.exact_quantiles(some, "x", [0.25, 0.75]).first().q
+        assert got == pytest.approx(some.agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.75)))).first()[0])
+    assert histogram.exact_quantiles(rows.limit(0), "x", [0.5]).first().q == [None]
+
+
+def test_letter_model_is_the_same_after_reloading(spark, tmp_path):
+    layers = images.fit_epochs(np.eye(4, images.SIZE**2, dtype=np.float32), np.array([0, 1, 0, 1]), 2, epochs=30)
+    model = images.LetterModel(["a", "b"], layers[-1])
+    model.save(spark, str(tmp_path / "model"))
+    ink = [row.tobytes() for row in np.eye(4, images.SIZE**2, dtype=np.uint8) * 255]
+    again = images.LetterModel.load(spark, str(tmp_path / "model"))
+    assert again.labels == ["a", "b"] and (again.scores(ink) == model.scores(ink)).all()
+    assert model.scores(ink).argmax(1).tolist() == [0, 1, 0, 1]
