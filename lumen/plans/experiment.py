@@ -23,6 +23,7 @@ from lumen.functions.columns import as_date, in_days, md5_bucket, ratio
 from lumen.operators.histogram import shared_histogram
 from lumen.operators.resampling import poisson_bootstrap_ratio, sampled_pair_share
 from lumen.operators.two_sample import mann_whitney_u, pair_dominance, welch_t_test
+from lumen.session import run_dir
 from lumen.sources.tables import read_table
 
 # Parameters of the sample experiment the bundled entry points analyse.
@@ -164,13 +165,20 @@ def experiment_analysis(users: DataFrame, a=GROUP_A, b=GROUP_B, alpha: float = A
     return out
 
 
-def experiment_report(feed: DataFrame, first=WEEK_START, last=WEEK_END, a=GROUP_A, b=GROUP_B,
+def experiment_report(feed: DataFrame, path: str, first=WEEK_START, last=WEEK_END, a=GROUP_A, b=GROUP_B,
                       replicates: int = REPLICATES, seed: int = SEED) -> ExperimentReport:
-    """The test table with its side tables: bootstrap replicates and CTR histogram."""
-    users = user_ctr(feed, first, last, (a, b))
-    return ExperimentReport(experiment_analysis(users, a, b),
-                            poisson_bootstrap_ctr(users, replicates, seed, a, b),
-                            ctr_histogram(users))
+    """Write the test table and its side tables (bootstrap replicates, CTR histogram) below ``path``.
+
+    The feed is read once: all parts start from the stored per-user table.
+    """
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{path}/{name}")
+        return feed.sparkSession.read.parquet(f"{path}/{name}")
+
+    users = stored(user_ctr(feed, first, last, (a, b)), "users")
+    return ExperimentReport(stored(experiment_analysis(users, a, b), "tests"),
+                            stored(poisson_bootstrap_ctr(users, replicates, seed, a, b), "bootstrap"),
+                            stored(ctr_histogram(users), "histogram"))
 
 
 # ---- entry points over a folder of tables ---------------------------------
@@ -228,4 +236,4 @@ def bootstrap_ctr_interval_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def experiment_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return experiment_analysis(_users(spark, root))
+    return experiment_report(read_table(spark, root, "feed_actions"), run_dir(spark, "experiment")).tests

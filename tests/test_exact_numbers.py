@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumen.operators import histogram, ordering, two_sample
-from lumen.plans import cube, images, region
+from lumen.plans import cube, experiment, images, region
 from lumen.streaming import jobs, state
 
 
@@ -107,3 +107,21 @@ def test_letter_model_is_the_same_after_reloading(spark, tmp_path):
     again = images.LetterModel.load(spark, str(tmp_path / "model"))
     assert again.labels == ["a", "b"] and (again.scores(ink) == model.scores(ink)).all()
     assert model.scores(ink).argmax(1).tolist() == [0, 1, 0, 1]
+
+
+def test_experiment_report_by_hand(spark, tmp_path):
+    # made-up feed rows: user, group, likes, views
+    people = [(1, 1, 1, 4), (2, 1, 2, 4), (3, 2, 3, 4), (4, 2, 4, 4), (5, 2, 0, 2), (6, 2, 1, 0)]
+    rows = [(user, group, action, dt.datetime(2024, 4, 9, 12)) for user, group, likes, views in people
+            for action in ["like"] * likes + ["view"] * views]
+    feed = spark.createDataFrame(rows, "user_id long, exp_group int, action string, time timestamp")
+    report = experiment.experiment_report(feed, str(tmp_path / "report"), replicates=20)
+    tests = {(r.test, r.metric): r for r in report.tests.collect()}
+    # CTR 0.25 and 0.5 against 0.75, 1 and 0: two of six pairs are won
+    assert tests["prob_a_gt_b", "ctr"].statistic == pytest.approx(2 / 6)
+    assert tests["mannwhitney", "ctr"].statistic == 2
+    welch = tests["welch", "ctr"]
+    assert (welch.n_a, welch.n_b) == (2, 3)
+    assert welch.statistic == pytest.approx((0.375 - 7 / 12) / (0.03125 / 2 + 0.2708333 / 3) ** 0.5, abs=1e-6)
+    assert report.bootstrap.count() == 20
+    assert report.histogram.agg(F.sum("users")).first()[0] == 5
