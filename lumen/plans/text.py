@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.operators.frequent import frequent_items
 from lumen.sources.tables import read_table
 
 # Substrings removed from every text before tokenising, in this order.
@@ -75,13 +74,13 @@ def vacancy_word_cloud(feeds: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
     return top_words(word_counts(feeds), k)
 
 
-def approx_top_words(feeds: DataFrame, k: int = CLOUD_SIZE, counters: int = 4000) -> DataFrame:
-    """About the ``k`` most frequent words with memory bounded by ``counters`` per task.
+def approx_top_words(feeds: DataFrame, k: int = CLOUD_SIZE, tracked: int = 10_000) -> DataFrame:
+    """About the ``k`` most frequent words from one sketch that tracks at most ``tracked`` words.
 
-    Counts are undercounts by at most N / (counters + 1) for N tokens.
+    Counts are off by less than 3.5 / ``tracked`` of all tokens.
     """
-    summary = frequent_items(vacancy_tokens(feeds).select(F.col("token").alias("word")), "word", counters)
-    return summary.orderBy(F.desc("n_approx"), F.asc("word")).limit(k)
+    top = vacancy_tokens(feeds).agg(F.expr(f"approx_top_k(token, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("n_approx"))
 
 
 def english_lemmas(counts: DataFrame) -> DataFrame:
@@ -109,11 +108,15 @@ def english_lemmas(counts: DataFrame) -> DataFrame:
                  .select("word", F.coalesce("lemma", "word").alias("lemma"))
 
 
-def word_frequency_lemmatized(feeds: DataFrame, k: int = CLOUD_SIZE) -> DataFrame:
-    """Word-cloud weights after merging English plurals into their lemma."""
+def word_frequency_lemmatized(feeds: DataFrame, k: int = CLOUD_SIZE, lemmas: DataFrame | None = None) -> DataFrame:
+    """Word-cloud weights after merging the forms of a word.
+
+    ``lemmas`` is a dictionary (word, lemma) with one row per word; words it
+    lacks stay as they are.  Without one, English plurals are merged.
+    """
     counts = word_counts(feeds)
-    lemmas = english_lemmas(counts)
-    merged = (counts.join(lemmas, "word").groupBy(F.col("lemma").alias("word"))
+    lemmas = english_lemmas(counts) if lemmas is None else lemmas
+    merged = (counts.join(lemmas, "word", "left").groupBy(F.coalesce("lemma", "word").alias("word"))
               .agg(F.sum("n").alias("n")))
     return top_words(merged, k)
 

@@ -64,6 +64,29 @@ def test_approx_top_words_bounds(spark, root):
             assert w in got
 
 
+def _one_response(spark, words):
+    # a made-up response with one snippet for the test
+    return spark.createDataFrame(
+        [(1, dt.datetime(2024, 4, 1), "q", [("1", "n", (" ".join(words), ""))])],
+        "response_id bigint, fetched_at timestamp, search_text string, "
+        "items array<struct<id:string,name:string,snippet:struct<requirement:string,responsibility:string>>>")
+
+
+def test_top_words_when_most_words_are_not_tracked(spark):
+    common = {f"common{chr(97 + i)}": 3000 + 100 * i for i in range(10)}
+    rare = ["rare" + "".join(chr(97 + int(d)) for d in str(i)) for i in range(20_000)]
+    words = [w for w, n in common.items() for _ in range(n)] + rare
+    got = {r.word: r.n_approx for r in text.approx_top_words(_one_response(spark, words), 10, 1000).collect()}
+    assert got.keys() == common.keys()
+    assert all(abs(n - common[w]) <= 0.0035 * len(words) for w, n in got.items())
+
+
+def test_lemmas_of_the_caller(spark):
+    lemmas = spark.createDataFrame([("wrote", "write"), ("written", "write")], "word string, lemma string")
+    rows = text.word_frequency_lemmatized(_one_response(spark, ["wrote", "written", "write", "news"]), lemmas=lemmas)
+    assert {r.word: r.n for r in rows.collect()} == {"write": 3, "news": 1}
+
+
 def test_lemmatized_cloud_merges_plurals(spark):
     # made-up vacancy snippets for the test
     items = [("1", "n", ("systems system skills", " skill process processes")), ("2", "n", ("class", ""))]
