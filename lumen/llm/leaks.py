@@ -2,14 +2,16 @@
 
 Both sides are reduced to templates: a number, a capitalised word and a unit
 after a number each become a placeholder of their type.  Windows of five
-template words are joined by hash.  Where enough of a question's windows occur
-in a document, the values behind the placeholders must correspond: one value
-of the question, one value of the document.
+template words, joined by hash, only say where to look.  There the question is
+laid beside the document word by word, so that a changed word costs no more
+than itself.  Where the words differ in more than a few places, the values
+behind the placeholders must correspond: one value of the question, one value
+of the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.llm.groups import read_table, stored
@@ -44,50 +46,95 @@ def windows(parts: str, size: int) -> Column:
 
 
 def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
-    """Windows (item_id, item_at, window, total) in which words outnumber placeholders."""
+    """Windows (item_id, n_words, item_at, window) in which words outnumber placeholders."""
     literal = F.filter(F.slice("parts", F.col("item_at") + 1, size), lambda x: ~x.isin(NUMBER, NAME, UNIT))
-    found = (items.select("item_id", "parts", F.posexplode(windows("parts", size)).alias("item_at", "window"))
-             .where(F.size(literal) > size // 2).select("item_id", "item_at", "window"))
-    return found.join(found.groupBy("item_id").agg(F.count("*").alias("total")), "item_id")
+    return (items.select("item_id", "parts", F.posexplode(windows("parts", size)).alias("item_at", "window"))
+            .where(F.size(literal) > size // 2).select("item_id", F.size("parts").alias("n_words"), "item_at", "window"))
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.8) -> DataFrame:
-    """Pairs (doc_id, item_id) of documents that hold a benchmark text, with ``found``, the share of it found.
+def common_runs(places: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """Per document and item, the ``runs`` (shift, first, last) of item words that also stand in the document.
 
-    At least ``share`` of the item's windows must occur in the document, in
-    long stretches, and at least that share of its placeholder values must
-    correspond to one value each.  Texts of fewer than ``size`` words (also
-    null) neither match nor are found; rows without an id are left out.
-    Repeated benchmark rows count once.  Other columns are ignored.
+    ``shift`` is the place in the document minus the place in the item.
+    """
+    along = Window.partitionBy("doc_id", "item_id", "shift").orderBy("item_at")
+    return (places.join(wanted, "window")
+            .select("doc_id", "item_id", "n_words", (F.col("at") - F.col("item_at")).alias("shift"), "item_at").distinct()
+            .withColumn("run", F.col("item_at") - F.row_number().over(along))
+            .groupBy("doc_id", "item_id", "n_words", "shift", "run")
+            .agg(F.min("item_at").alias("first"), (F.max("item_at") + size - 1).alias("last"))
+            .groupBy("doc_id", "item_id", "n_words").agg(F.collect_list(F.struct("shift", "first", "last")).alias("runs")))
+
+
+def beside(documents: DataFrame, likely: DataFrame) -> DataFrame:
+    """Cut the words around each of the ``likely`` places out of the documents, and count shifts from there."""
+    def cut(x: Column) -> Column:
+        # one word more in front: it tells whether the first one is a unit
+        start = F.greatest(F.array_min(x["runs"]["shift"]) - 1, F.lit(0))
+        end = F.array_max(x["runs"]["shift"]) + x["n_words"]
+        runs = F.transform(x["runs"], lambda r: F.struct((r["shift"] - start).alias("shift"), r["first"], r["last"]))
+        return F.struct(x["item_id"], runs.alias("runs"), F.slice("words", start + 1, end - start).alias("doc_words"))
+
+    places = likely.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "runs")).alias("places"))
+    return (documents.select("doc_id", "text").join(places, "doc_id").select("doc_id", "places", words_of("text").alias("words"))
+            .select("doc_id", F.explode(F.transform("places", cut)).alias("place")).select("doc_id", "place.*")
+            .withColumn("doc_parts", template("doc_words")))
+
+
+def word_pairs() -> Column:
+    """For each item word, the document word at the shift of the nearest run, of the longest one where several are near."""
+    def one(item: Column, i: Column) -> Column:
+        nearest = F.array_min(F.transform("runs", lambda r: F.struct(
+            F.greatest(r["first"] - i, i - r["last"], F.lit(0)), r["first"] - r["last"], r["shift"].alias("shift"))))
+        at = i + nearest["shift"]
+        return F.struct(item.alias("item"), F.get("parts", i).alias("kind"), F.get("doc_words", at).alias("doc"),
+                        F.get("doc_parts", at).alias("doc_kind"))
+
+    return F.transform("item_words", one)
+
+
+def enough(same: Column, share: float, least: int, long: int) -> Column:
+    """Whether the flags ``same`` of an item's words are set for ``share`` of them, or for half of them or ``long`` in a row."""
+    runs = F.split(F.array_join(F.transform(same, lambda x: F.when(x, "x").otherwise(" ")), ""), " ")
+    longest = F.array_max(F.transform(runs, F.length))
+    return ((F.size(F.filter(same, lambda x: x)) >= share * F.size(same))
+            | (longest >= F.greatest(F.lit(least), F.least(F.floor(F.size(same) / 2), F.lit(long)))))
+
+
+def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.8, least: int = 8,
+               long: int = 50) -> DataFrame:
+    """Pairs (doc_id, item_id) of documents that hold a benchmark text, with ``found``, the share of its words found.
+
+    A document holds an item if ``share`` of the item's words stand in it in
+    their order, or an unbroken run of half the item (``least`` words or more)
+    or of ``long`` words.  Placeholders count as found with any value of their
+    type if at least ``share`` of the values correspond to one value each.
+    Texts of fewer than ``size`` words (also null) neither match nor are
+    found; rows without an id are left out.  Repeated benchmark rows count
+    once.  Other columns are ignored.
     """
     items = (benchmark.where("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
              .select("item_id", words_of("text").alias("item_words"))
              .withColumn("parts", template("item_words")))
     wanted = stored(benchmark_windows(items, size), "benchmark-windows")  # its size is known when the join is planned
-    texts = documents.where("doc_id is not null").select("doc_id", words_of("text").alias("words"))
-    places = texts.select("doc_id", template("words").alias("parts")).select(
-        "doc_id", F.posexplode(windows("parts", size)).alias("at", "window"))
-    stretches = (places.join(wanted, "window").groupBy("doc_id", "item_id", "total", (F.col("at") - F.col("item_at")).alias("shift"))
-                 .agg(F.collect_set("item_at").alias("item_at")).where(F.size("item_at") >= 0.1 * F.col("total")))
-    likely = (stretches.groupBy("doc_id", "item_id", "total")
-              .agg(F.collect_list(F.struct("shift", "item_at")).alias("stretches"))
-              .withColumn("found", F.size(F.array_distinct(F.flatten("stretches.item_at"))) / F.col("total"))
-              .where(F.col("found") >= share))
-    likely = stored(likely.drop("total"), "likely-leaks")
-    both = (texts.join(likely, "doc_id").join(items, "item_id").withColumn("doc_parts", template("words")))
-
-    def values(stretch: Column) -> Column:
-        """(item value, document value) of each placeholder inside a stretch."""
-        first, last = F.array_min(stretch["item_at"]), F.array_max(stretch["item_at"]) + size - 1
-        pairs = F.transform(F.sequence(first, last), lambda i: F.struct(
-            F.get("parts", i).alias("kind"), F.get("doc_parts", i + stretch["shift"]).alias("doc_kind"),
-            F.get("item_words", i).alias("item"), F.get("words", i + stretch["shift"]).alias("doc")))
-        return F.filter(pairs, lambda x: x["kind"].isin(NUMBER, NAME, UNIT) & (x["kind"] == x["doc_kind"]))
-
-    slots = F.array_distinct(F.flatten(F.transform("stretches", values)))
-    return (both.withColumn("slots", slots)
-            .where(F.size(F.array_distinct("slots.item")) >= share * F.size("slots"))
-            .select("doc_id", "item_id", "found").distinct())
+    documents = documents.where("doc_id is not null")
+    places = (documents.select("doc_id", words_of("text").alias("words")).select("doc_id", template("words").alias("parts"))
+              .select("doc_id", F.posexplode(windows("parts", size)).alias("at", "window")))
+    likely = stored(common_runs(places, wanted, size), "likely-leaks")
+
+    pairs = beside(documents, likely).join(items, "item_id").select("doc_id", "item_id", word_pairs().alias("pairs"))
+    equal = F.transform("pairs", lambda x: F.coalesce(x["item"] == x["doc"], F.lit(False)))
+    alike = F.transform("pairs", lambda x: F.coalesce((x["item"] == x["doc"]) | (x["kind"] == x["doc_kind"]), F.lit(False)))
+    slots = F.array_distinct(F.transform(
+        F.filter("pairs", lambda x: x["kind"].isin(NUMBER, NAME, UNIT) & (x["kind"] == x["doc_kind"])),
+        lambda x: F.struct(x["item"], x["doc"])))
+    judged = (pairs.select("doc_id", "item_id", equal.alias("equal"), alike.alias("alike"), slots.alias("slots"))
+              .withColumn("leaked", enough(F.col("equal"), share, least, long) | (
+                  enough(F.col("alike"), share, least, long)
+                  & (F.size(F.array_distinct("slots.item")) >= share * F.size("slots")))))
+    found = F.size(F.filter("alike", lambda x: x)) / F.size("alike")
+    return (judged.groupBy("doc_id", "item_id").agg(F.max(F.when(F.col("leaked"), found)).alias("found"))
+            .where("found is not null"))
 
 
 def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,6 +204,28 @@ def test_leaks(spark, documents, empty):
     assert leaks.find_leaks(documents, benchmark).isEmpty() and leaks.find_leaks(empty, benchmark).isEmpty()
 
 
+#: A question made up for these tests.
+QUESTION = ("the farmer brings Maria 14 baskets of pears on monday and then sells another 9 baskets at the market "
+            "so how many baskets did Maria get before the market closed that week")
+
+
+def leaked(spark, *texts, item=QUESTION):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return sorted(r.doc_id for r in found.collect())
+
+
+def test_leaks_with_changed_words_or_in_part(spark):
+    words = QUESTION.split()
+    one = " ".join(words[:15] + ["changed"] + words[16:])
+    two = " ".join(words[:10] + ["changed"] + words[11:20] + ["changed"] + words[21:])
+    half, few = " ".join(words[:len(words) // 2]), " ".join(words[:7])
+    assert leaked(spark, f"so: {one} end", f"so: {two} end", f"so: {half} end", f"so: {few} end") == [0, 1, 2]
+    long = [f"{a}{b}" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
+    torn = " ".join(w + " inserted" * (i % 12 == 11) for i, w in enumerate(long))
+    assert leaked(spark, torn, item=" ".join(long)) == [0]
+
+
 def test_classifiers_on_held_out_texts():
     rnd = random.Random(4)
     word = lambda: "".join(rnd.choices("abcdefg", k=5))  # noise
