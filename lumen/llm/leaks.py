@@ -53,17 +53,27 @@ def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
 
 
 def common_runs(places: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """Per document and item, the ``runs`` (shift, first, last) of item words that also stand in the document.
+    """Per document, item and occurrence, the ``runs`` (shift, first, last) of item words that also stand in the document.
 
-    ``shift`` is the place in the document minus the place in the item.
+    ``shift`` is the place in the document minus the place in the item.  Runs
+    whose shifts follow each other within ``size`` words are one occurrence.
+    Where there are several, all runs together count as one more, for an item
+    that is scattered over the text.
     """
     along = Window.partitionBy("doc_id", "item_id", "shift").orderBy("item_at")
-    return (places.join(wanted, "window")
+    by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > size, F.lit(False))
+    runs = (places.join(wanted, "window")
             .select("doc_id", "item_id", "n_words", (F.col("at") - F.col("item_at")).alias("shift"), "item_at").distinct()
             .withColumn("run", F.col("item_at") - F.row_number().over(along))
             .groupBy("doc_id", "item_id", "n_words", "shift", "run")
             .agg(F.min("item_at").alias("first"), (F.max("item_at") + size - 1).alias("last"))
-            .groupBy("doc_id", "item_id", "n_words").agg(F.collect_list(F.struct("shift", "first", "last")).alias("runs")))
+            .withColumn("apart", apart.cast("int")).withColumn("occurrence", F.sum("apart").over(by_shift)))
+    each = (runs.groupBy("doc_id", "item_id", "n_words", "occurrence")
+            .agg(F.collect_list(F.struct("shift", "first", "last")).alias("runs"))
+            .groupBy("doc_id", "item_id", "n_words").agg(F.collect_list("runs").alias("each")))
+    scattered = F.when(F.size("each") > 1, F.array(F.flatten("each"))).otherwise(F.slice("each", 1, 0))
+    return each.select("doc_id", "item_id", "n_words", F.explode(F.concat("each", scattered)).alias("runs"))
 
 
 def beside(documents: DataFrame, likely: DataFrame) -> DataFrame:
@@ -108,7 +118,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, share:
     A document holds an item if ``share`` of the item's words stand in it in
     their order, or an unbroken run of half the item (``least`` words or more)
     or of ``long`` words.  Placeholders count as found with any value of their
-    type if at least ``share`` of the values correspond to one value each.
+    type if at least ``share`` of the values correspond to one value each
+    within one occurrence of the item.
     Texts of fewer than ``size`` words (also null) neither match nor are
     found; rows without an id are left out.  Repeated benchmark rows count
     once.  Other columns are ignored.

@@ -226,6 +226,17 @@ def test_leaks_with_changed_words_or_in_part(spark):
     assert leaked(spark, torn, item=" ".join(long)) == [0]
 
 
+def test_leaks_with_two_versions_in_one_text(spark):
+    item = "Maria has 14 pears and Paul has 9 plums so Maria gives Paul 5 pears and Paul gives Maria 3 plums"
+
+    def version(*values):
+        return re.sub("Maria|Paul|[0-9]+", lambda m: dict(zip(("Maria", "Paul", "14", "9", "5", "3"), values))[m[0]], item)
+
+    first, second = version("Ute", "Jan", "20", "8", "6", "2"), version("Eva", "Tom", "31", "7", "4", "1")
+    edited = first.replace("pears and", "figs and", 1), second.replace("Tom 4 pears", "Tom 4 figs")
+    assert leaked(spark, f"{item} . {first}", f"{first} . {second}", " . ".join(edited), item=item) == [0, 1, 2]
+
+
 def test_classifiers_on_held_out_texts():
     rnd = random.Random(4)
     word = lambda: "".join(rnd.choices("abcdefg", k=5))  # noise
