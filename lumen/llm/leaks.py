@@ -2,7 +2,8 @@
 
 Both sides are reduced to templates: a number, a capitalised word and a unit
 after a number each become a placeholder of their type.  Windows of five
-template words, joined by hash, only say where to look.  There the question is
+template words, joined by hash, only say where to look; a second set of windows
+over the words in lower case finds copies in other letter case.  There the question is
 laid beside the document word by word, so that a changed word costs no more
 than itself.  Where the words differ in more than a few places, the values
 behind the placeholders must correspond: one value of the question, one value
@@ -27,29 +28,39 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def template(words: str) -> Column:
-    """Placeholder or word for each word; units count only right after a number."""
+def template(words: str, lower: bool = False) -> Column:
+    """Placeholder or word for each word, read in lower case if asked; units count only right after a number."""
     def number(x: Column) -> Column:
         return (x >= "0") & (x < ":")
 
     def one(x: Column, i: Column) -> Column:
+        x = F.lower(x) if lower else x
         unit = x.isin(*UNITS) & (i > 0) & number(F.get(F.col(words), i - 1))
         return F.when(number(x), NUMBER).when(x != F.lower(x), NAME).when(unit, UNIT).otherwise(x)
 
     return F.transform(words, one)
 
 
+def templates(words: str) -> list[Column]:
+    """Templates ``parts`` of the words as they are, and ``lower_parts`` of the words in lower case, which has no names."""
+    return [template(words).alias("parts"), template(words, lower=True).alias("lower_parts")]
+
+
 def windows(parts: str, size: int) -> Column:
-    """Hash of each run of ``size`` template words."""
+    """Place and hash of each run of ``size`` template words."""
     count = F.size(parts) - size + 1
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(parts, i, size))))
+    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), lambda i: F.struct(
+        (i - 1).alias("at"), F.xxhash64(F.slice(parts, i, size)).alias("window")))).otherwise(F.array())
 
 
 def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
     """Windows (item_id, n_words, item_at, window) in which words outnumber placeholders."""
-    literal = F.filter(F.slice("parts", F.col("item_at") + 1, size), lambda x: ~x.isin(NUMBER, NAME, UNIT))
-    return (items.select("item_id", "parts", F.posexplode(windows("parts", size)).alias("item_at", "window"))
-            .where(F.size(literal) > size // 2).select("item_id", F.size("parts").alias("n_words"), "item_at", "window"))
+    def of(parts: str) -> DataFrame:
+        literal = F.filter(F.slice(parts, F.col("item_at") + 1, size), lambda x: ~x.isin(NUMBER, NAME, UNIT))
+        return (items.select("item_id", parts, F.inline(windows(parts, size)).alias("item_at", "window"))
+                .where(F.size(literal) > size // 2).select("item_id", F.size(parts).alias("n_words"), "item_at", "window"))
+
+    return of("parts").union(of("lower_parts")).distinct()
 
 
 def common_runs(places: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -97,8 +108,8 @@ def word_pairs() -> Column:
         nearest = F.array_min(F.transform("runs", lambda r: F.struct(
             F.greatest(r["first"] - i, i - r["last"], F.lit(0)), r["first"] - r["last"], r["shift"].alias("shift"))))
         at = i + nearest["shift"]
-        return F.struct(item.alias("item"), F.get("parts", i).alias("kind"), F.get("doc_words", at).alias("doc"),
-                        F.get("doc_parts", at).alias("doc_kind"))
+        return F.struct(F.lower(item).alias("item"), F.get("parts", i).alias("kind"),
+                        F.lower(F.get("doc_words", at)).alias("doc"), F.get("doc_parts", at).alias("doc_kind"))
 
     return F.transform("item_words", one)
 
@@ -116,7 +127,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, share:
     """Pairs (doc_id, item_id) of documents that hold a benchmark text, with ``found``, the share of its words found.
 
     A document holds an item if ``share`` of the item's words stand in it in
-    their order, or an unbroken run of half the item (``least`` words or more)
+    their order, in any letter case, or an unbroken run of half the item (``least`` words or more)
     or of ``long`` words.  Placeholders count as found with any value of their
     type if at least ``share`` of the values correspond to one value each
     within one occurrence of the item.
@@ -125,12 +136,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, share:
     once.  Other columns are ignored.
     """
     items = (benchmark.where("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
-             .select("item_id", words_of("text").alias("item_words"))
-             .withColumn("parts", template("item_words")))
+             .select("item_id", words_of("text").alias("item_words")).select("*", *templates("item_words")))
     wanted = stored(benchmark_windows(items, size), "benchmark-windows")  # its size is known when the join is planned
     documents = documents.where("doc_id is not null")
-    places = (documents.select("doc_id", words_of("text").alias("words")).select("doc_id", template("words").alias("parts"))
-              .select("doc_id", F.posexplode(windows("parts", size)).alias("at", "window")))
+    places = (documents.select("doc_id", words_of("text").alias("words")).select("doc_id", *templates("words"))
+              .select("doc_id", F.inline(F.concat(windows("parts", size), windows("lower_parts", size)))))
     likely = stored(common_runs(places, wanted, size), "likely-leaks")
 
     pairs = beside(documents, likely).join(items, "item_id").select("doc_id", "item_id", word_pairs().alias("pairs"))

@@ -237,6 +237,13 @@ def test_leaks_with_two_versions_in_one_text(spark):
     assert leaked(spark, f"{item} . {first}", f"{first} . {second}", " . ".join(edited), item=item) == [0, 1, 2]
 
 
+def test_leaks_in_other_letter_case(spark):
+    item = "Every Week Maria Brings Paul 14 Pears and Every Month Paul Sells 9 Baskets of Plums"
+    other = item.replace("14", "20").replace("9", "8")
+    texts = [item.lower(), item.upper(), item.title(), other.lower(), other.upper()]
+    assert leaked(spark, *texts, item=item) == leaked(spark, *texts, item=item.upper()) == [0, 1, 2, 3, 4]
+
+
 def test_classifiers_on_held_out_texts():
     rnd = random.Random(4)
     word = lambda: "".join(rnd.choices("abcdefg", k=5))  # noise
