@@ -1,13 +1,15 @@
 """Exact document deduplication by recipes of content-defined chunks.
 
 Each text is cut where its own bytes say so, hence equal texts are cut alike
-wherever they are stored.  A chunk is named by a digest; the names are checked
-once over the distinct chunks, and from then on documents are compared by their
-short, ordered lists of names instead of by their texts.
+wherever they are stored.  Its recipe is the list of its chunks' SHA-256
+digests; no text leaves its task.  Over the distinct chunks it is verified how
+few bytes of a digest tell them all apart, and documents are then compared by
+their ordered lists of these short names.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,10 +46,10 @@ def cut(text: str, mean_bytes: int = 2048) -> list[str]:
     return [data[a:b].decode() for a, b in zip(bounds, bounds[1:])]
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def chunks_of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.pandas_udf(T.ArrayType(T.BinaryType()))
+def chunk_digests(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
-        yield batch.map(cut)
+        yield batch.map(lambda text: [hashlib.sha256(chunk.encode()).digest() for chunk in cut(text)])
 
 
 def normalised(text: str = "text") -> Column:
@@ -55,21 +57,11 @@ def normalised(text: str = "text") -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), UNEVEN_SPACE, " ")
 
 
-def chunk_name(chunk: Column, name_bytes: int) -> Column:
-    return F.substring(F.sha2(chunk, 256), 1, 2 * name_bytes)
-
-
-def verified_name_bytes(chunked: DataFrame, name_bytes: int = 8) -> int:
-    """The shortest digest length, from ``name_bytes`` on by doubling, that names distinct chunks apart.
-
-    Each distinct chunk travels once per task that holds it; its text decides,
-    not a longer digest.
-    """
-    chunks = chunked.select(F.explode("chunks").alias("chunk"))
-    while name_bytes < 32:
-        distinct = chunks.groupBy(chunk_name(F.col("chunk"), name_bytes).alias("name"), "chunk").agg(F.lit(1))
-        if distinct.groupBy("name").count().where("count > 1").isEmpty():
-            break
+def verified_name_bytes(recipes: DataFrame, name_bytes: int = 8) -> int:
+    """The shortest digest length, from ``name_bytes`` on by doubling, that names distinct chunks apart."""
+    chunks = recipes.select(F.explode("digests").alias("digest")).distinct()
+    while name_bytes < 32 and not (chunks.groupBy(F.substring("digest", 1, name_bytes)).count()
+                                   .where("count > 1").isEmpty()):
         name_bytes *= 2
     return name_bytes
 
@@ -83,13 +75,13 @@ def find_exact_copies(documents: DataFrame, name_bytes: int = 8) -> DataFrame:
     Null ids come after all others; rows that repeat the smallest id all count
     as kept.  Other columns are ignored, and an empty table gives no rows.
     """
-    chunked = (documents.select("doc_id", normalised().alias("whole"))
-               .select("doc_id", F.sha2("whole", 256).alias("text_sha256"), chunks_of("whole").alias("chunks")))
-    width = verified_name_bytes(chunked, name_bytes)
-    # written once: the texts are not cut again for each use of their recipes
-    recipes = stored(chunked.select(
-        "doc_id", "text_sha256",
-        F.array_join(F.transform("chunks", lambda c: chunk_name(c, width)), "").alias("recipe")), "recipes")
+    # written once: the texts are not read again for each use of their recipes
+    recipes = stored(documents.select("doc_id", normalised().alias("whole"))
+                     .select("doc_id", F.sha2("whole", 256).alias("text_sha256"), chunk_digests("whole").alias("digests")),
+                     "recipes")
+    width = verified_name_bytes(recipes, name_bytes)
+    names = F.transform("digests", lambda x: F.hex(F.substring(x, 1, width)))
+    recipes = recipes.select("doc_id", "text_sha256", F.array_join(names, "").alias("recipe"))
     found = spread(recipes, group_table(recipes, "recipe", "doc_id"), "recipe", "doc_id")
     return found.select("doc_id", F.col("least").alias("keep_id"), F.col("size").alias("group_size"),
                         F.col("doc_id").eqNullSafe(F.col("least")).alias("kept"), "text_sha256")
