@@ -87,6 +87,19 @@ def common_runs(places: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     return each.select("doc_id", "item_id", "n_words", F.explode(F.concat("each", scattered)).alias("runs"))
 
 
+def possible(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """All documents whose id is among ``ids``, and few others, found without moving a text.
+
+    Hashed ids set one of 2 ** 25 bits, 64 to a row, so at most half a million rows are broadcast.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 25))
+    bit = "shiftleft(1L, cast(place % 64 as int))"
+    set_ = (ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("slot"))
+            .agg(F.bit_or(F.expr(bit)).alias("bits")))
+    return (documents.withColumn("place", place).withColumn("slot", F.expr("place div 64"))
+            .join(F.broadcast(set_), "slot").where(F.expr(f"bits & {bit} <> 0")).select(documents.columns))
+
+
 def beside(documents: DataFrame, likely: DataFrame) -> DataFrame:
     """Cut the words around each of the ``likely`` places out of the documents, and count shifts from there."""
     def cut(x: Column) -> Column:
@@ -97,7 +110,8 @@ def beside(documents: DataFrame, likely: DataFrame) -> DataFrame:
         return F.struct(x["item_id"], runs.alias("runs"), F.slice("words", start + 1, end - start).alias("doc_words"))
 
     places = likely.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "runs")).alias("places"))
-    return (documents.select("doc_id", "text").join(places, "doc_id").select("doc_id", "places", words_of("text").alias("words"))
+    documents = possible(documents.select("doc_id", "text"), likely)
+    return (documents.join(places, "doc_id").select("doc_id", "places", words_of("text").alias("words"))
             .select("doc_id", F.explode(F.transform("places", cut)).alias("place")).select("doc_id", "place.*")
             .withColumn("doc_parts", template("doc_words")))
 
