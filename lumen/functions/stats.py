@@ -1,7 +1,7 @@
 """Distribution tail probabilities as vectorised pandas UDFs.
 
-Neither Spark SQL nor its ML library offers Student-t or normal tail
-functions, so the two p-value steps of the tests are small Arrow-batched
+Neither Spark SQL nor its ML library offers Student-t, normal or chi-square
+tail functions, so the p-value steps of the tests are small Arrow-batched
 UDFs.  They run on the one-row results of the test statistics.
 """
 
@@ -71,6 +71,36 @@ def student_t_two_sided(t: float, df: float) -> float:
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
+def chi_square_upper(x: float, df: float) -> float:
+    """P(X >= x) for a chi-square distributed X: the upper regularised gamma function at (df / 2, x / 2)."""
+    if math.isnan(x) or math.isnan(df) or df <= 0:
+        return float("nan")
+    a, x = df / 2.0, x / 2.0
+    if x <= 0.0:
+        return 1.0
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1.0:  # the lower part converges fast here
+        term = total = 1.0 / a
+        n = a
+        while abs(term) > _EPS * abs(total):
+            n += 1.0
+            term *= x / n
+            total += term
+        return max(0.0, 1.0 - front * total)
+    b = x + 1.0 - a
+    c, d = 1.0 / _TINY, 1.0 / b
+    h = d
+    for i in range(1, 100_000):
+        step = -i * (i - a)
+        b += 2.0
+        d = 1.0 / (step * d + b)
+        c = b + step / c
+        h *= d * c
+        if abs(d * c - 1.0) < _EPS:
+            break
+    return front * h
+
+
 def normal_two_sided(z: float) -> float:
     """P(|Z| >= z) for a standard normal Z and z >= 0, capped at 1."""
     if z is None or math.isnan(z):
@@ -91,3 +121,10 @@ def normal_p_value(z: pd.Series) -> pd.Series:
     """Two-sided normal p-value of a non-negative z per row; null where z is null."""
     out = [None if pd.isna(v) else normal_two_sided(float(v)) for v in z]
     return pd.Series(out, dtype="float64")
+
+
+@F.pandas_udf(DoubleType())
+def chi_square_p_value(x: pd.Series, df: pd.Series) -> pd.Series:
+    """Upper-tail chi-square p-value per row; null where statistic or df is null."""
+    out = [None if (pd.isna(a) or pd.isna(b)) else chi_square_upper(float(a), float(b)) for a, b in zip(x, df)]
+    return pd.Series(out, dtype="float64")

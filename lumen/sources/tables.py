@@ -20,6 +20,8 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
                      "city", "os", "source", "exp_group"),
     "message_actions": ("user_id", "reciever_id", "time", "gender", "age", "country",
                         "city", "os", "source", "exp_group"),
+    "dialog_messages": ("user_id", "reciever_id", "time", "gender", "age", "country",
+                        "city", "os", "source", "exp_group"),
     "tracker_one_logs": ("device_id", "event_type", "event_time", "user_properties",
                          "event_properties", "idfa", "user_id", "language",
                          "external_system", "date", "application_id"),

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("feed_actions", "message_actions", "tracker_one_logs", "tracker_two_logs",
+TABLES = ("feed_actions", "message_actions", "dialog_messages", "tracker_one_logs", "tracker_two_logs",
           "geo_countries", "device_snapshots", "region_stats", "vacancy_feeds", "glyph_images")
 
 
