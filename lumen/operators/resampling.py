@@ -1,57 +1,49 @@
 """Poisson bootstrap of a ratio of sums, and seeded pair sampling.
 
-Bootstrap: each unit gets, in every replicate, a Poisson(1) weight obtained
-by inverting the Poisson CDF at a uniform number hashed from (seed,
-replicate, group, unit).  Replicates are generated per unit with a generator
-and summed by partial aggregation, so only (replicate, group) partial sums
-cross the shuffle, and results do not depend on partitioning or retries.
+Bootstrap: each unit gets a Poisson(1) weight in every replicate.  Units with
+equal values share one draw, since the weights of n of them add up to a
+Poisson(n) number; their count, not the number of units, decides the work.
+Each such group of units draws from a generator of its own, seeded by its
+values, so results do not depend on partitioning or retries.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumen.functions.columns import hash_uniform, ratio
 from lumen.operators.ordering import with_positions
 
 
-def _poisson1_cdf(tail: float = 1e-15) -> list[float]:
-    """P(K <= k) for K ~ Poisson(1), k = 0, 1, ... until the tail is negligible."""
-    cdf, p, k = [], math.exp(-1.0), 0
-    total = p
-    while 1.0 - total > tail and k < 30:
-        cdf.append(total)
-        k += 1
-        p /= k
-        total += p
-    cdf.append(total)
-    return cdf
+def poisson_bootstrap_ratio(units: DataFrame, group: str, num: str, den: str, replicates: int, seed: int) -> DataFrame:
+    """(replicate, group, value = sum(w * num) / sum(w * den)) for replicates 1 .. ``replicates``.
 
-
-POISSON1_CDF = _poisson1_cdf()
-
-
-def poisson1_weight(u: Column) -> Column:
-    """Poisson(1) draw by inverse CDF from a uniform ``u`` in [0, 1)."""
-    w = F.lit(0)
-    for t in POISSON1_CDF:
-        w = w + F.when(u >= F.lit(t), F.lit(1)).otherwise(F.lit(0))
-    return w
-
-
-def poisson_bootstrap_ratio(units: DataFrame, group: str, unit_ids: list[str], num: str, den: str,
-                            replicates: int, seed: int) -> DataFrame:
-    """(replicate, group, value = sum(w * num) / sum(w * den)) for replicates 1 .. ``replicates``."""
-    reps = units.select(group, *unit_ids, num, den,
-                        F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    u = hash_uniform(F.lit(seed), F.col("replicate"), F.col(group), *[F.col(c) for c in unit_ids])
-    w = poisson1_weight(u)
-    sums = reps.groupBy("replicate", group).agg(F.sum(w * F.col(num)).alias("_wn"),
-                                                F.sum(w * F.col(den)).alias("_wd"))
-    return sums.select(F.col("replicate").cast("int"), group, ratio("_wn", "_wd").alias("value"))
+    ``num`` and ``den`` are whole numbers, null counts as 0; there should be few groups.
+    """
+    whole = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(name) for c, name in ((num, "_num"), (den, "_den"))]
+    equal = (units.select(F.col(group), *whole).groupBy(group, "_num", "_den").agg(F.count("*").alias("_n"))
+             .withColumn("_draw", F.xxhash64(F.lit(seed), F.col(group), "_num", "_den")))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict = {}
+        for batch in batches:
+            for key, a, b, n, own in batch.itertuples(index=False):
+                weights = np.random.default_rng(own % 2**64).poisson(n, replicates)
+                found = sums.setdefault(key, np.zeros((2, replicates), np.int64))
+                found[0] += weights * a
+                found[1] += weights * b
+        for key, (a, b) in sums.items():
+            yield pd.DataFrame({"replicate": np.arange(1, replicates + 1), group: key, "_wn": a, "_wd": b})
+
+    kind = units.schema[group].dataType.simpleString()
+    sums = (equal.mapInPandas(draw, f"replicate int, `{group}` {kind}, _wn bigint, _wd bigint")
+            .groupBy("replicate", group).agg(F.sum("_wn").alias("_wn"), F.sum("_wd").alias("_wd")))
+    return sums.select("replicate", group, ratio("_wn", "_wd").alias("value"))
 
 
 def sampled_pair_share(samples: DataFrame, value: str, group: str, unit_ids: list[str], a, b,

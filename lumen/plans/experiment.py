@@ -115,7 +115,7 @@ def poisson_bootstrap_ctr(users: DataFrame, replicates: int = REPLICATES, seed:
                           a=GROUP_A, b=GROUP_B) -> DataFrame:
     """Per replicate: global CTR of group a and b under Poisson(1) user weights, and b - a."""
     boot = poisson_bootstrap_ratio(users.where(F.col("exp_group").isin(a, b)), "exp_group",
-                                   ["user_id"], "likes", "views", replicates, seed)
+                                   "likes", "views", replicates, seed)
     wide = boot.groupBy("replicate").agg(
         F.max(F.when(F.col("exp_group") == a, F.col("value"))).alias("ctr_1"),
         F.max(F.when(F.col("exp_group") == b, F.col("value"))).alias("ctr_2"))

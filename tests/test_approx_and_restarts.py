@@ -5,6 +5,7 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,21 @@ def test_sampled_share_close_and_repeatable(spark, root):
     assert s1 == s2 and abs(s1 - exact) <= 0.02
 
 
+def test_bootstrap_follows_the_exact_distribution(spark, root):
+    users = experiment.user_ctr(read_table(spark, root, "feed_actions"))
+    rows = users.toPandas()
+    rng, wide = np.random.default_rng(5), {}
+    for group, own in rows.groupby("exp_group"):  # a weight for every user and replicate, many more replicates
+        sums = [rng.poisson(1, (500, len(own))) @ own[["likes", "views"]].to_numpy() for _ in range(60)]
+        wide[group] = np.concatenate([s[:, 0] / s[:, 1] for s in sums])
+    boot = experiment.poisson_bootstrap_ctr(users).toPandas()
+    assert len(boot) == 2000
+    for found, exact in ((boot.ctr_1, wide[1]), (boot.ctr_2, wide[2]), (boot["diff"], wide[2] - wide[1])):
+        points = np.sort(np.concatenate([found, exact]))
+        below = [np.searchsorted(np.sort(x), points, "right") / len(x) for x in (found, exact)]
+        assert np.abs(below[0] - below[1]).max() < 0.05
+
+
 def test_bootstrap_repeatable_and_share(spark, root):
     users = experiment._users(spark, root)
     b1 = experiment.poisson_bootstrap_ctr(users, replicates=400).orderBy("replicate").collect()
