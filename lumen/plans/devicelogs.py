@@ -16,17 +16,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
-from pyspark.sql.utils import AnalysisException
 
 from lumen.functions.columns import DAY, as_date, latest_non_null
 from lumen.session import run_dir
-from lumen.sources.sinks import overwrite_partitions
-from lumen.sources.tables import check_columns, read_table
+from lumen.sources.sinks import is_finished
+from lumen.sources.tables import check_columns, read_optional, read_table
 
 SYSTEM_ONE, SYSTEM_TWO = "external_system_1", "external_system_2"
 PREPARED_COLUMNS = ("external_did", "event_name", "event_datetime", "event_json", "date", "push_token",
@@ -44,6 +45,7 @@ DEVICE_FILE_SCHEMA = StructType(
      StructField("last_event_datetime", TimestampType())]
     + [StructField(c, StringType()) for c in IDS])
 LOCALE_PREFIX = 6
+DROPPED = "-dropped"  # added to the path of a prepared table
 
 # Sample month of the bundled entry points.
 SAMPLE_DAY = dt.date(2024, 4, 15)
@@ -143,45 +145,52 @@ def prepare_raw_logs(spark: SparkSession, system: str, raw1: DataFrame | None,
     """Prepare one upload day of one system and replace its partition of ``table``.
 
     Returns the written rows (read back) and how many raw rows the country
-    match dropped (always 0 for system 2).
+    match dropped (always 0 for system 2).  The counts of all days are also
+    kept as a table of their own, see ``dropped_rows``.
     """
     day = as_date(day)
     rows = prepare_day(system, raw1, raw2, geo, day)
     app = system[-1]
-    target = partition_path(table, app, day)
-    rows.drop("internal_app_id", "date").write.mode("overwrite").parquet(target)
     dropped = 0
     if system == SYSTEM_ONE:
         dropped = (unmatched_locales(raw1.where(F.col("date") == F.lit(day)), geo)
                    .agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0])
-    back = (spark.read.schema(PREPARED_SCHEMA).parquet(table)
-            .where((F.col("internal_app_id") == app) & (F.col("date") == F.lit(day)))
-            .select(*PREPARED_COLUMNS))
+    count = spark.createDataFrame([(int(dropped),)], "dropped_rows bigint")
+    count.write.mode("overwrite").parquet(partition_path(table + DROPPED, app, day))
+    # the rows come last: with them the day counts as finished
+    rows.drop("internal_app_id", "date").write.mode("overwrite").parquet(partition_path(table, app, day))
+    back = read_prepared(spark, table).where((F.col("internal_app_id") == app) & (F.col("date") == F.lit(day)))
     return PreparedDay(back, int(dropped))
 
 
-def _written_partitions(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return (spark.read.schema(PREPARED_SCHEMA).parquet(table)
-                .select("internal_app_id", "date").distinct())
-    except AnalysisException:
-        return None
+def read_prepared(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of a table of prepared logs; none if no day was ever written."""
+    rows = read_optional(spark, table, PREPARED_SCHEMA)
+    return spark.createDataFrame([], PREPARED_SCHEMA) if rows is None else rows.select(*PREPARED_COLUMNS)
 
 
-def prepare_logs_month(spark: SparkSession, raw1: DataFrame, raw2: DataFrame, geo: DataFrame,
-                       table: str) -> DataFrame:
+def dropped_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Raw rows that the country match dropped (``dropped_rows``) per internal_app_id and date of a prepared table."""
+    return (spark.read.schema("dropped_rows bigint, internal_app_id string, date date").parquet(table + DROPPED)
+            .select("internal_app_id", "date", "dropped_rows"))
+
+
+def prepare_logs_month(spark: SparkSession, raw1: DataFrame, raw2: DataFrame, geo: DataFrame, table: str,
+                       again: Collection[dt.date] = (), at_once: int = 8) -> DataFrame:
     """Prepare every upload day of both systems into ``table`` and read it back.
 
-    Partitions already present (committed by an earlier, interrupted run) are
-    skipped; the rest are written by one job with dynamic partition
-    overwrite, so each (application, day) partition is replaced atomically.
+    Each system and day is a job and a commit of its own, ``at_once`` of them
+    side by side, so a stop loses only the days under way.  Days that an
+    earlier run finished are left alone unless they are named in ``again``.
     """
-    rows = prepared_month(raw1, raw2, geo)
-    done = _written_partitions(spark, table)
-    if done is not None:
-        rows = rows.join(done, ["internal_app_id", "date"], "left_anti")
-    overwrite_partitions(rows.select(*PREPARED_COLUMNS), table, ["internal_app_id", "date"])
-    return spark.read.schema(PREPARED_SCHEMA).parquet(table).select(*PREPARED_COLUMNS)
+    waiting = [(system, day) for system, raw in ((SYSTEM_ONE, raw1), (SYSTEM_TWO, raw2))
+               for day, in raw.select("date").where("date is not null").distinct().collect()
+               if day in again or not is_finished(spark, partition_path(table, system[-1], day))]
+    with ThreadPoolExecutor(at_once) as pool:
+        jobs = [pool.submit(prepare_raw_logs, spark, system, raw1, raw2, geo, day, table) for system, day in sorted(waiting)]
+        for job in jobs:
+            job.result()
+    return read_prepared(spark, table)
 
 
 def device_daily_agg(prepared: DataFrame) -> DataFrame:
@@ -262,17 +271,9 @@ def device_update_as_coded(today: DataFrame, snapshot: DataFrame, app: str, day)
 
 
 def read_device_partition(spark: SparkSession, table: str, app: str, day: dt.date) -> DataFrame | None:
-    """One day's device table, or ``None`` when that partition was never completed."""
+    """One day's device table, or ``None`` when no run has finished writing it."""
     path = partition_path(table, app, day)
-    try:
-        df = spark.read.schema(DEVICE_FILE_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    if not df.inputFiles():
-        return None
-    return df
+    return spark.read.schema(DEVICE_FILE_SCHEMA).parquet(path) if is_finished(spark, path) else None
 
 
 def update_devices_table(spark: SparkSession, today: DataFrame, table: str, app: str, day,

@@ -8,6 +8,7 @@ expressions on the result.
 from __future__ import annotations
 
 import os
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -63,13 +64,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
-def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
+def read_query(spark: SparkSession, query: str, root: str | None = None, **parameters) -> DataFrame:
+    """Rows of an SQL query.
+
+    ``{name}`` in the text stands for the table ``<root>/<name>.parquet``; other
+    tables come from the session's catalog.  ``:name`` stands for one of the
+    ``parameters``, which are bound as typed values and never become SQL text.
+
+        read_query(spark, "SELECT count(*) FROM {feed_actions} WHERE time >= :start", "/data", start=monday)
+    """
+    use_utc(spark)
+    names = {name for _, name, _, _ in Formatter().parse(query) if name}
+    if names and root is None:
+        raise ValueError(f"name the folder of the tables {sorted(names)}")
+    return spark.sql(query, args=parameters, **{name: read_table(spark, root, name) for name in names})
+
+
+def read_optional(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a parquet folder that may not exist yet (e.g. yesterday's snapshot).
 
     Only a missing path yields ``None``; any other problem is raised.
     """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as exc:
         condition = exc.getCondition() if hasattr(exc, "getCondition") else None
         if condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):

@@ -173,6 +173,43 @@ def test_prepare_month_restart_skips_written_days(spark, root):
     expected = devicelogs.prepared_month(raw1, raw2, geo)
     assert full.count() == expected.count()
     assert full.exceptAll(expected).count() == 0
+    per_day = {(r.internal_app_id, r.date): r.dropped_rows for r in devicelogs.dropped_rows(spark, table).collect()}
+    assert len(per_day) == expected.select("internal_app_id", "date").distinct().count()
+    assert sum(per_day.values()) == raw1.count() + raw2.count() - expected.count() > 0
+
+
+def _cut_short(spark, path, rows):
+    """Leave what a stop during the commit leaves: some files, but not the mark of a finished write."""
+    rows.write.mode("overwrite").parquet(path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+
+
+def test_days_cut_short_are_redone_and_finished_ones_kept(spark, root):
+    raw1, raw2, geo = devicelogs._raw(spark, root)
+    raw1, raw2 = (raw.where(F.col("date") <= D(2024, 4, 3)) for raw in (raw1, raw2))
+    table, devices = os.path.join(_new_dir(), "prepared"), os.path.join(_new_dir(), "devices")
+    half = devicelogs.partition_path(table, "1", D(2024, 4, 2))
+    whole = devicelogs.prepare_logs_month(spark, raw1, raw2, geo, table)
+    expected = sorted(whole.collect(), key=str)
+    kept = devicelogs.partition_path(table, "1", D(2024, 4, 1))
+    before = {f: os.stat(os.path.join(kept, f)).st_mtime_ns for f in os.listdir(kept)}
+    few = whole.drop("internal_app_id", "date").limit(5)
+    _cut_short(spark, half, spark.createDataFrame(few.collect(), few.schema))
+    assert sorted(devicelogs.prepare_logs_month(spark, raw1, raw2, geo, table).collect(), key=str) == expected
+    assert {f: os.stat(os.path.join(kept, f)).st_mtime_ns for f in os.listdir(kept)} == before
+    devicelogs.prepare_logs_month(spark, raw1, raw2, geo, table, again={D(2024, 4, 1)})
+    assert not set(before) & {f for f in os.listdir(kept) if f.startswith("part-")}
+
+    whole = devicelogs.read_prepared(spark, table)
+    start, days = devicelogs._snapshot(spark, root, "1"), (D(2024, 4, 1), D(2024, 4, 3))
+    devicelogs.backfill_devices(spark, whole, devices, "1", *days, start)
+    end = sorted(devicelogs.device_day(spark, devices, "1", days[1]).collect(), key=str)
+    for day in (D(2024, 4, 2), D(2024, 4, 3)):
+        table_of_day = devicelogs.device_day(spark, devices, "1", day).drop("date", "internal_app_id")
+        rows = spark.createDataFrame(table_of_day.limit(3).collect(), table_of_day.schema)
+        _cut_short(spark, devicelogs.partition_path(devices, "1", day), rows)
+    assert devicelogs.backfill_devices(spark, whole, devices, "1", *days, start) == [D(2024, 4, 2), D(2024, 4, 3)]
+    assert sorted(devicelogs.device_day(spark, devices, "1", days[1]).collect(), key=str) == end
 
 
 def test_backfill_restart_equals_one_pass(spark, root):

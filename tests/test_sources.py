@@ -1,5 +1,6 @@
 """Raw-file readers and the catalog table loader, on small files written by the tests."""
 
+import datetime as dt
 import json
 import os
 import struct
@@ -8,9 +9,11 @@ import zlib
 import numpy as np
 import pytest
 
-from lumen.plans import images, text
+from lumen.plans import images, slots, text
 from lumen.sources.files import (IMAGE_COLUMNS, VACANCY_COLUMNS, load_catalog_table,
                                  read_image_folder, read_vacancy_responses)
+from lumen.sources.tables import read_query, read_region_csv, read_table
+from tests.helpers import rows_of_spark, scale_dir
 
 
 def _png_rgba(path: str, pixels: np.ndarray) -> None:
@@ -102,3 +105,40 @@ def test_truncated_response_fails_or_is_skipped(spark, tmp_path):
         read_vacancy_responses(spark, str(tmp_path)).collect()
     kept = read_vacancy_responses(spark, str(tmp_path), skip_corrupt=True).collect()
     assert len(kept) == 1 and kept[0]["items"][0]["id"] == "7"
+
+
+SLOT_QUERY = """
+SELECT f.*, m.users_message, m.messages
+FROM (SELECT date_trunc('minute', window(time, '15 minutes').start) AS slot, count(DISTINCT user_id) AS users_feed,
+             count_if(action = 'like') AS likes, count_if(action = 'view') AS views
+      FROM {feed_actions} WHERE time >= :start AND time < :end GROUP BY slot) f
+JOIN (SELECT date_trunc('minute', window(time, '15 minutes').start) AS slot, count(DISTINCT user_id) AS users_message,
+             count(reciever_id) AS messages
+      FROM {message_actions} WHERE time >= :start AND time < :end GROUP BY slot) m USING (slot)
+"""
+
+
+def test_query_text_with_dates_as_parameters(spark):
+    root, start, end = scale_dir("sf0.01"), dt.datetime(2024, 4, 29), dt.datetime(2024, 4, 30, 18)
+    found = read_query(spark, SLOT_QUERY, root, start=start, end=end)
+    jobs = slots.slot_metrics(read_table(spark, root, "feed_actions"), read_table(spark, root, "message_actions"), start, end)
+    wanted = [r for r in rows_of_spark(jobs, found.columns) if r[1] and r[4]]
+    assert len(wanted) > 100 and sorted(rows_of_spark(found, found.columns)) == sorted(wanted)
+
+
+def test_query_parameters_are_values_not_text(spark):
+    spark.range(3).createOrReplaceTempView("numbers")
+    assert read_query(spark, "SELECT :x AS x FROM numbers", x="1 FROM numbers; --").distinct().first()["x"].startswith("1 FROM")
+    with pytest.raises(ValueError, match="feed_actions"):
+        read_query(spark, "SELECT * FROM {feed_actions}")
+
+
+def test_region_csv_as_delivered(spark, tmp_path):
+    (tmp_path / "stats.csv").write_text(
+        "Субъект,Код ОКПД-2,Округ,Месяц,Год,Значение\nТомская область,10.51.1,Сибирский,3,2024,12.5\n"
+        "\"Москва, город\",10.51.1,,3,2024,\n", encoding="utf-8")
+    found = read_region_csv(spark, str(tmp_path / "stats.csv"))
+    assert found.dtypes == [("subject", "string"), ("code", "string"), ("district", "string"), ("month", "int"),
+                            ("year", "int"), ("value", "double")]
+    assert sorted(map(tuple, found.collect())) == [("Москва, город", "10.51.1", None, 3, 2024, None),
+                                                   ("Томская область", "10.51.1", "Сибирский", 3, 2024, 12.5)]
