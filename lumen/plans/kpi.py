@@ -171,13 +171,15 @@ def user_lifecycle(feed: DataFrame, end) -> DataFrame:
                           .cast("bigint").alias("users"))
 
 
-def approx_user_lifecycle(feed: DataFrame, end, lg_k: int = 14) -> DataFrame:
+def approx_user_lifecycle(feed: DataFrame, end, lg_k: int = 18) -> DataFrame:
     """Life-cycle counts from one theta sketch of users per day.
 
     No (user, day) pairs are shuffled: each day is summarised by a sketch of at
     most 2**lg_k entries, and new / retained / gone come from set differences
     and intersections of consecutive days' sketches.  Sketches are exact while
-    a day has fewer than 2**lg_k users.
+    a day has fewer than 2**lg_k users.  Beyond that the standard error of a
+    count is sqrt(users of both days / count / 2**lg_k): 0.7 % where a tenth of
+    the users change, with the default and 2 MB a day.
     """
     end = as_date(end)
     days = (feed.where(F.col("time") < F.lit(str(end + DAY)).cast("timestamp"))

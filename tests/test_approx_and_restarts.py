@@ -271,3 +271,32 @@ def test_report_history_resumes(spark, root):
     assert got.keys() == want.keys()
     for d, r in want.items():
         assert got[d].dau == r.dau and (got[d].ctr == r.ctr or (got[d].ctr is None and r.ctr is None))
+
+
+def test_approx_lifecycle_beyond_the_exact_range(spark):
+    # 400,000 users a day, of whom a tenth change
+    days = spark.range(3).select(F.col("id").alias("d"), F.explode(F.sequence(F.lit(0), F.lit(399_999))).alias("u"))
+    feed = days.select((F.col("u") + F.col("d") * 40_000).alias("user_id"),
+                       F.expr("timestamp'2024-04-01 12:00:00' + make_dt_interval(cast(d AS int))").alias("time"))
+    exact, approx = ({(r.day, r.status): r.users for r in job(feed, D(2024, 4, 3)).collect()}
+                     for job in (kpi.user_lifecycle, kpi.approx_user_lifecycle))
+    assert approx.keys() == exact.keys() and exact[D(2024, 4, 2), "gone"] == -40_000
+    assert all(abs(approx[k] - n) <= 0.05 * abs(n) for k, n in exact.items())
+
+
+def test_a_saved_classifier_is_loaded_not_trained_again(spark, monkeypatch):
+    root = scale_dir("sf0.001")
+    registry = os.path.join(_new_dir(), "models")
+    pictures = read_table(spark, root, "glyph_images")
+    model, data = images.saved_classifier(spark, pictures, registry)
+    monkeypatch.setattr(images, "train_classifier", None)
+    again, _ = images.saved_classifier(spark, pictures, registry)
+    assert again.labels == model.labels and all((a == b).all() for a, b in zip(again.layers, model.layers))
+    found = images.predict(again, data).toPandas()
+    assert sorted(found.image_id) == sorted(r.image_id for r in images.image_labels(pictures).collect())
+    assert found.score.between(1 / len(model.labels), 1).all()
+    test = {r.image_id for r in images.stratified_split(pictures).where("split = 'test'").collect()}
+    wanted = found[found.image_id.isin(test)].assign(hit=lambda x: x.label == x.predicted_label).groupby("label").hit.agg(["size", "sum"])
+    per_label = {r.label: (r.n, r.correct) for r in images.evaluate(again, data).collect()}
+    assert per_label.pop(None) == (wanted["size"].sum(), wanted["sum"].sum())
+    assert per_label == {label: (n, k) for label, n, k in wanted.itertuples()}
