@@ -12,6 +12,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,26 @@ _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF
 _BYTE_NAMES = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
+@lru_cache(maxsize=1)
 def token_table(tokenizer_file: str) -> ChunkTable:
-    """Chunk table of a byte-level BPE tokenizer, which always cuts before a blank or line end that a word follows."""
+    """Chunk table of a byte-level BPE tokenizer, shared by all tasks of a worker process.
+
+    The tokenizer always cuts before a blank or line end that a word follows, and around the names of special tokens,
+    which count as that token.
+    """
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
+    names = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    special = re.compile("(" + "|".join(map(re.escape, names)) + ")")
+
+    def cut(text: str) -> list[str]:
+        if not any(name in text for name in names):
+            return _BEFORE_WORD.split(text)
+        return [chunk for part in special.split(text)
+                for chunk in ([part] if part in names else _BEFORE_WORD.split(part))]
+
     model, blank = tokenizer.model, chr(_BYTE_NAMES[0x20])
     marks = {mark: [model.token_to_id(mark)] for mark in (".", ",")}
     line_end = [model.token_to_id(chr(_BYTE_NAMES[0x0A]))]
@@ -61,7 +76,7 @@ def token_table(tokenizer_file: str) -> ChunkTable:
         others = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         return [next(others).ids if ids is None else ids for ids in out]
 
-    return ChunkTable(_BEFORE_WORD.split, encode)
+    return ChunkTable(cut, encode)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
@@ -72,7 +87,6 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     ascending order of doc_id over all files (nulls first, equal ids by text).
     """
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         table, part, start = token_table(tokenizer_file), TaskContext.get().partitionId(), 0
         held, docs, size = [], [], 0
 

@@ -149,6 +149,18 @@ def test_token_files(spark, documents, texts, tmp_path):
         start += len(ids)
 
 
+def test_token_table_knows_special_tokens():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(file := os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    rnd = random.Random(9)
+    bits = ["<|endoftext|>", " ", "  ", "\n", "a", "The", "ünï", ".", "'s", "<|endof", "text|>", "12"]
+    texts = ["".join(rnd.choices(bits, k=rnd.randint(0, 9))) for _ in range(5000)]
+    flat, bounds = token_files.token_table(file)(texts)
+    assert [flat[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+        plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_grammar_round_trip():
     rnd = np.random.default_rng(1)
     for ids in (rnd.integers(0, 6, 5000), np.zeros(3000, int), np.array([4])):
