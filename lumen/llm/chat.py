@@ -8,8 +8,12 @@ of the loss, so each is learnt once.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: What tokenizers and templates may take for a mark of their own when it occurs inside a text.
 _CONTROL = r"(\||/?s>|/?INST\]|</?SYS>)"
@@ -30,35 +34,54 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\w+|[^\w\s]")).cast("long")
 
 
+def filled(budget: int, history: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Number windows over turns in order: a window takes new turns as long as they fit beside system turn and history.
+
+    Adds ``sum`` (tokens of the turns before), ``window``, and ``start`` (the ``sum`` at which the window begins).
+    """
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = start = window = head = 0
+        for batch in batches:
+            found = []
+            for position, tokens, system in zip(*(batch[c].to_pylist() for c in ("position", "tokens", "system"))):
+                if position == 1:  # another conversation
+                    before = start = window = 0
+                    head = tokens if system else 0
+                own = 0 if system else tokens
+                if before > start and before + own - start > budget - head - min(start, history):
+                    start, window = before, window + 1
+                found.append((before, window, start))
+                before += own
+            added = pa.array(found, pa.list_(pa.int64(), 3)).flatten().to_numpy().reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(column) for column in added.T]],
+                                             [*batch.schema.names, "sum", "window", "start"])
+    return assign
+
+
 def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 128, tokens=word_count) -> DataFrame:
     """Windows (conv_id, window, text, n_tokens) of conversations (conv_id, turn, role, text).
 
     Turns are taken in the order of turn, role and text; a null text or role
     counts as empty, null ids form one conversation, repeated rows are turns of
-    their own.  A window exceeds the budget only if one turn is longer than the
-    share of the budget that new turns have.  In ``text`` each turn stands as
+    their own.  A conversation within the budget is one window; a window
+    exceeds the budget only if it holds a single new turn that is longer than
+    the room beside system turn and history.  In ``text`` each turn stands as
     ``<|turn new role|>...<|end|>``, or ``again`` in place of ``new`` if it is
     context; control strings inside texts and roles are escaped.
     """
     conversation = Window.partitionBy("conv_id")
     inside = conversation.orderBy("turn", "role", "text")
-    before = inside.rowsBetween(Window.unboundedPreceding, -1)
     counted = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                             F.coalesce("text", F.lit("")).alias("text"))
                .withColumn("tokens", tokens(F.col("text")) + 2)
                .withColumn("position", F.row_number().over(inside))
                .withColumn("system", (F.col("role") == "system") & (F.col("position") == 1)))
-    own = F.when(F.col("system"), 0).otherwise(F.col("tokens"))
-    # new turns that begin within one stride share a window; the last one may reach over its end
-    stride = F.greatest(F.lit(1), F.lit(budget - history) - F.max("head").over(conversation)
-                        - 2 * F.max("own").over(conversation))
-    placed = (counted.withColumn("own", own).withColumn("head", F.col("tokens") - F.col("own"))
-              .withColumn("stride", stride)
-              .withColumn("sum", F.coalesce(F.sum("own").over(before), F.lit(0)))
-              .withColumn("window", F.floor(F.col("sum") / F.col("stride"))))
-    following = conversation.orderBy("window").rangeBetween(1, Window.unboundedFollowing)
-    placed = placed.withColumn("next", F.min("window").over(following))
-    recent = F.col("next") * F.col("stride") - F.col("sum") <= history
+    placed = counted.drop("turn").sortWithinPartitions("conv_id", "position")
+    longs = [T.StructField(name, T.LongType()) for name in ("sum", "window", "start")]
+    placed = placed.mapInArrow(filled(budget, history), T.StructType([*placed.schema.fields, *longs]))
+    following = conversation.orderBy("window").rangeBetween(1, 1)
+    placed = placed.withColumn("next", F.min("window").over(following)).withColumn("next_start", F.min("start").over(following))
+    recent = F.col("next_start") - F.col("sum") <= history
     new = placed.withColumn("kind", F.lit("new"))
     again = placed.where(~F.col("system") & recent).withColumn("window", F.col("next")).withColumn("kind", F.lit("again"))
     opening = (placed.where("system").drop("window").withColumnRenamed("conv_id", "of")

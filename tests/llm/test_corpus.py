@@ -204,6 +204,43 @@ def test_chat_windows(spark, budget):
         assert system and all(w.text.startswith("<|turn again system|>") for w in system)
 
 
+def test_chat_windows_are_filled_and_digested(spark):
+    # made-up turns of 2 to 452 tokens each
+    rnd = random.Random(4)
+    budget, history = 1024, 128
+    turns = {c: [("system" if t == 0 and c % 2 else ("user", "assistant")[t % 2], "w " * rnd.choice([0, 5, 40, 100, 450]))
+                 for t in range(rnd.randint(1, 30))] for c in range(40)}
+    frame = spark.createDataFrame([(c, t, *turn) for c, own in turns.items() for t, turn in enumerate(own)],
+                                  "conv_id long, turn long, role string, text string").repartition(5)
+    windows = chat.chat_windows(frame, budget, history)
+    found = {}
+    for row in windows.orderBy("window").collect():
+        found.setdefault(row.conv_id, []).append(row)
+        assert row.n_tokens <= budget or row.text.count("<|turn new") == 1
+    single = 0
+    for conv, own in turns.items():
+        sizes = [len(text.split()) + 2 for _, text in own]
+        head = sizes[0] if own[0][0] == "system" else 0
+        new = [w.text.count("<|turn new") for w in found[conv]]
+        assert sum(new) == len(own)
+        if sum(sizes) <= budget:
+            single += 1
+            assert len(new) == 1
+        at = 0
+        for count in new[:-1]:  # the first turn of the next window would not have fitted
+            started = sum(sizes[:at]) - (head if at else 0)
+            at += count
+            assert sum(sizes[at - count:at + 1]) > budget - min(started, history) - (head if at > count else 0)
+    assert 5 < single < 40
+    for row in chat.conversation_digests(windows).collect():
+        own = turns[row.conv_id]
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{x}\n" for r, x in own).encode()).hexdigest()
+        assert (row.n_turns, row.loss_chars) == (len(own), len(loss))
+        assert row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+        assert row.formatted_chars == sum(len(w.text) for w in found[row.conv_id])
+
+
 def test_leaks(spark, documents, empty):
     item = "Anna buys 12 apples for 5 euros and gives 12 of them to her brother who lives near the old mill"
     other = item.replace("Anna", "Peter").replace("12", "30").replace("5", "8")
