@@ -46,6 +46,37 @@ def term_features(texts, bits: int = BITS) -> Iterator[np.ndarray]:
             yield np.unique(hashed[a:b])
 
 
+def surprise(found: np.ndarray, of: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """How many standard errors ``found`` out of ``of`` lies above ``share``, also for few texts (root of the deviance)."""
+    share = np.clip(share, 1e-9, 1 - 1e-9)
+    rest = of - found
+    far = (found * np.log(np.maximum(found, 1e-9) / np.maximum(of * share, 1e-9))
+           + rest * np.log(np.maximum(rest, 1e-9) / np.maximum(of * (1 - share), 1e-9)))
+    return np.where(found > of * share, np.sqrt(2 * np.maximum(far, 0)), 0.0)
+
+
+def toxic_together(rows: list[np.ndarray], toxic: np.ndarray, size: int, least_z: float,
+                   most_terms: int = 2000) -> np.ndarray:
+    """Terms of pairs that are toxic far more often together than either term is anyway.
+
+    Looks at the ``most_terms`` terms held by most toxic texts but not by half of all texts.
+    """
+    terms = np.concatenate([np.zeros(0, np.int64), *rows])
+    held_by = np.bincount(terms, minlength=size)
+    toxic_by = np.bincount(terms, np.repeat(toxic.astype(float), [len(own) for own in rows]), size)
+    terms = np.flatnonzero((toxic_by >= 5) & (held_by <= len(rows) / 2))
+    terms = np.sort(terms[np.argsort(-toxic_by[terms], kind="stable")[:most_terms]])
+    if not len(terms):
+        return terms
+    holds = np.zeros((len(rows), len(terms)), np.float32)
+    for text, own in enumerate(rows):
+        at = np.minimum(np.searchsorted(terms, own), len(terms) - 1)
+        holds[text, at[terms[at] == own]] = 1
+    share = toxic_by[terms] / held_by[terms]
+    together, bad = (holds.T @ holds).astype(float), (holds[toxic].T @ holds[toxic]).astype(float)
+    return terms[(surprise(bad, together, np.maximum(share[:, None], share)) >= least_z).any(1)]
+
+
 class FactorizationMachine:
     """Logistic factorization machine; table rows are a weight and ``FACTORS`` factors per term."""
 
@@ -67,9 +98,10 @@ class FactorizationMachine:
             least_z: float = 5.0) -> FactorizationMachine:
         """Stochastic gradient steps whose size shrinks per parameter (AdaGrad).
 
-        Only terms whose share of toxic texts lies far from the overall share
-        are learnt (``least_z`` standard errors): everyday words of a long
-        text would otherwise outvote a single insult.
+        Only terms are learnt whose share of toxic texts lies far from the
+        overall share (``least_z`` standard errors), or that are toxic
+        together with another term: everyday words of a long text would
+        otherwise outvote a single insult.
         """
         order = np.random.default_rng(2)
         size = (1 << bits) + 1
@@ -79,6 +111,10 @@ class FactorizationMachine:
         terms = np.concatenate([np.zeros(0, np.int64), *rows])
         held_by, toxic = np.bincount(terms, minlength=size), np.bincount(terms, of, size)
         learnt = np.abs(toxic - held_by * share) >= least_z * np.sqrt(np.maximum(held_by, 1) * share * (1 - share))
+        # texts with a term that is toxic by itself say nothing about pairs
+        clear = learnt & (toxic >= 0.8 * held_by)
+        open_ = [i for i, terms in enumerate(rows) if not clear[terms].any()]
+        learnt[toxic_together([rows[i] for i in open_], np.asarray(labels, bool)[open_], size, least_z)] = True
         rows = [terms[learnt[terms]] for terms in rows]
         table = np.zeros((size, 1 + FACTORS))
         table[learnt, 1:] = order.normal(0, 0.01, (learnt.sum(), FACTORS))

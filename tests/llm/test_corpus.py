@@ -309,6 +309,29 @@ def test_classifiers_on_held_out_texts():
     assert np.mean(np.array(found) == bad[1000:]) > 0.97
 
 
+@pytest.mark.parametrize("insults,groups,joint", [(300, 800, 30), (60, 400, 30), (600, 2000, 60)])
+def test_words_that_are_toxic_only_together(insults, groups, joint):
+    # made-up words; "vermin" and "folk" are harmless alone, "slur" never is
+    rnd = random.Random(1)
+    words = ["w" + "".join(rnd.choices("abcdefghijklmnop", k=6)) for _ in range(3000)]
+    often = [1 / (i + 3) for i in range(3000)]
+
+    def text(*extra):
+        return rnd.choices(words, often, k=rnd.randint(10, 80)) + list(extra)
+
+    kinds = [(("vermin", "folk"), 1)] * joint + [(("vermin",), 0)] * (insults - joint) + [(("folk",), 0)] * (groups - joint)
+    kinds += [(("slur",), 1)] * 400
+    kinds += [((), 0)] * (8000 - len(kinds))
+    model = toxicity.FactorizationMachine.fit([" ".join(text(*extra)) for extra, _ in kinds], [label for _, label in kinds])
+
+    def flagged(*extra):
+        terms = toxicity.term_features([" ".join(text(*extra)) for _ in range(200)])
+        return np.mean([model.score(own) >= 0.3 for own in terms])
+
+    assert flagged("vermin", "folk") > 0.95 and flagged("slur") > 0.95
+    assert max(flagged("vermin"), flagged("folk"), flagged()) < 0.05
+
+
 def test_empty_tables_and_null_ids(spark, empty, tmp_path):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     odd = spark.createDataFrame([(None, "a b c d", None, None, None, None), (2, None, None, None, None, None),
