@@ -52,38 +52,37 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first: int, symbols: int = 1 << 16,
-             rounds: int = 8) -> tuple[Grammar, np.ndarray, np.ndarray]:
+             least: int = 16) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """Grammar, shortened row, and where each document ends in it.
 
     ``ends`` are the documents' ends in ``ids``, each after at least one id;
     new symbols lie from ``first`` up to ``symbols``, so 16 bits hold them all.
-    Each round counts the pairs at every eighth place and replaces all
-    occurrences of the most frequent ones, from left to right where they overlap.
+    Each round counts all pairs and replaces those that occur at least an eighth as
+    often as the most frequent one, from left to right where they overlap.
+    This ends when no pair occurs ``least`` times or no symbol is left.
     """
     row = ids.astype(np.uint32)
     last = np.zeros(len(row), bool)
     last[np.asarray(ends, np.int64) - 1] = True
     rules, marks, free = [np.zeros((0, 2), np.uint32)], [], symbols - first
-    for turn in range(rounds):
+    while free > 0:
         pairs = (row[:-1].astype(np.uint64) << np.uint64(32)) | row[1:]
-        seen, counts = np.unique(pairs[::8][~last[:-1][::8]], return_counts=True)
-        most = max(0, free // (rounds - turn))
-        chosen = np.flatnonzero(counts >= 4)
-        chosen = seen[chosen[np.argsort(-counts[chosen], kind="stable")[:most]]]
-        slot = (chosen * _FACTOR) >> np.uint64(46)
-        chosen = chosen[np.sort(np.unique(slot, return_index=True)[1])]  # one pair a slot
+        seen, counts = np.unique(pairs[~last[:-1]], return_counts=True)
+        often = np.flatnonzero(counts >= max(least, counts.max(initial=0) // 8))
+        chosen = seen[often[np.argsort(-counts[often], kind="stable")[:free]]]
         if not len(chosen):
             break
+        slot = (chosen * _FACTOR) >> np.uint64(46)
+        chosen = chosen[np.sort(np.unique(slot, return_index=True)[1])]  # one pair a slot; others wait for the next round
         table, number = np.full(_SLOTS, 2**64 - 1, np.uint64), np.zeros(_SLOTS, np.uint32)
         slot = ((chosen * _FACTOR) >> np.uint64(46)).astype(np.int64)
         table[slot] = chosen
         number[slot] = symbols - free + np.arange(len(chosen))
         slot = ((pairs * _FACTOR) >> np.uint64(46)).astype(np.int64)
         places = np.flatnonzero((table[slot] == pairs) & ~last[:-1])
-        if len(places):  # of places in a row, every other one
-            begins = np.concatenate([[True], np.diff(places) > 1])
-            run = np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))
-            places = places[(np.arange(len(places)) - run) % 2 == 0]
+        begins = np.diff(places, prepend=-2) > 1  # of places in a row, every other one
+        run = np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))
+        places = places[(np.arange(len(places)) - run) % 2 == 0]
         row[places] = number[slot[places]]
         last[places] = last[places + 1]
         keep = np.ones(len(row), bool)

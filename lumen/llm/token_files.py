@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -120,37 +120,48 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     ordered.mapInArrow(shards, FORMAT).write.parquet(path)
 
 
-def shard_documents(row: dict) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Every document of a shard with its ids; each is decoded from its own symbols alone."""
+def shard_documents(row: dict, wanted: set[int] | None = None) -> tuple[list[int | None], np.ndarray, list[np.ndarray]]:
+    """Documents of a shard, the place in it where their ids begin, and their ids.
+
+    If ``wanted`` names documents, only the symbols of these are decoded: the
+    stored lengths tell how many ids stand before them.
+    """
     rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
     grammar = Grammar(row["first"], rules, np.array(row["rounds"], np.int64))
-    symbols = np.frombuffer(row["symbols"], "<u2")
-    ends = np.array([0, *row["ends"]], np.int64)
+    symbols, ends = np.frombuffer(row["symbols"], "<u2"), np.array([0, *row["ends"]], np.int64)
     sizes = np.concatenate([np.ones(row["first"], np.int64), np.array(row["lengths"], np.int64)])[symbols]
-    ids_before = np.concatenate([[0], np.cumsum(sizes)])[ends]
-    ids = grammar.expand(symbols)
-    for doc, a, b in zip(row["doc_ids"], ids_before, ids_before[1:]):
-        yield doc, ids[a:b]
+    begins = np.concatenate([[0], np.cumsum(sizes)])[ends]
+    chosen = np.array([wanted is None or doc in wanted for doc in row["doc_ids"]])
+    ids = grammar.expand(symbols[np.repeat(chosen, np.diff(ends))])
+    own = np.split(ids, np.cumsum(np.diff(begins)[chosen])[:-1])
+    return [doc for doc, use in zip(row["doc_ids"], chosen) if use], begins[:-1][chosen], own
+
 
+def read_token_files(spark: SparkSession, path: str, vocabulary: int = 50_257,
+                     doc_ids: Collection[int] | None = None) -> DataFrame:
+    """doc_id, ``start`` (ids of all documents before it) and ``ids`` (little-endian, 32-bit) from the files.
+
+    With ``doc_ids``, only these documents are decoded, and shards without any of them are skipped.
+    """
+    wanted = None if doc_ids is None else set(doc_ids)
 
-def read_token_files(spark: SparkSession, path: str, vocabulary: int = 50_257) -> DataFrame:
-    """doc_id, ``start`` (ids of all documents before it) and ``ids`` (little-endian, 32-bit) from the files."""
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                docs, found = zip(*shard_documents(row | {"first": vocabulary}))
-                counts = np.array([len(ids) for ids in found])
-                starts = row["start"] + np.cumsum(counts) - counts
+                docs, starts, found = shard_documents(row | {"first": vocabulary}, wanted)
                 for few in slices(len(docs), 4096):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["part"]] * len(docs[few]), pa.int32()), pa.array(docs[few], pa.int64()),
-                         pa.array(starts[few]), pa.array([ids.astype("<u4").tobytes() for ids in found[few]])],
+                         pa.array(row["start"] + starts[few]),
+                         pa.array([ids.astype("<u4").tobytes() for ids in found[few]])],
                         ["part", "doc_id", "in_part", "ids"])
 
     shards = spark.read.schema(FORMAT).parquet(path)
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))  # a row for each range of documents
     before = parts.select("part", F.coalesce(F.sum("n").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    if wanted is not None:
+        shards = shards.where(F.arrays_overlap("doc_ids", F.lit(sorted(wanted)).cast("array<long>")))
     found = shards.mapInArrow(documents, "part int, doc_id long, in_part long, ids binary")
     return found.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("before") + F.col("in_part")).alias("start"), "ids")

@@ -147,6 +147,9 @@ def test_token_files(spark, documents, texts, tmp_path):
         ids = plain.encode(texts[k] or "", add_special_tokens=False).ids + [0]
         assert (found[k].start, np.frombuffer(found[k].ids, "<u4").tolist()) == (start, ids)
         start += len(ids)
+    some = by_id(token_files.read_token_files(spark, str(tmp_path / "t"), doc_ids=[3, 40, 41, -5]))
+    assert some == {k: found[k] for k in (3, 40, 41)}
+    assert token_files.read_token_files(spark, str(tmp_path / "t"), doc_ids=[]).isEmpty()
 
 
 def test_token_table_knows_special_tokens():
@@ -170,6 +173,10 @@ def test_grammar_round_trip():
         one = grammar.expand(row[row_ends[-2]:]) if len(ends) > 1 else grammar.expand(row)
         assert (one == ids[ends[-2] if len(ends) > 1 else 0:]).all()
     assert len(compress(np.zeros(3000, int), [3000], 50_257)[1]) < 100
+    # a phrase that stands 40 times among many other ids is found wherever it stands
+    parts = [np.append(rnd.integers(0, 50_000, 997), [7, 8, 9]) for _ in range(40)]
+    row = compress(np.concatenate(parts), [40_000], 50_257)[1]
+    assert len(row) == 40 * 998
 
 
 def test_shards(documents, texts, tmp_path):
