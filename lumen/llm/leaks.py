@@ -7,7 +7,8 @@ over the words in lower case finds copies in other letter case.  There the quest
 laid beside the document word by word, so that a changed word costs no more
 than itself.  Where the words differ in more than a few places, the values
 behind the placeholders must correspond: one value of the question, one value
-of the document.
+of the document.  Questions too short for such windows, or made of numbers and
+names throughout, are sought with their own words instead.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
 
 
+def lowered(words: str) -> Column:
+    return F.transform(words, F.lower)
+
+
 def template(words: str, lower: bool = False) -> Column:
     """Placeholder or word for each word, read in lower case if asked; units count only right after a number."""
     def number(x: Column) -> Column:
@@ -54,15 +59,21 @@ def windows(parts: str, size: int) -> Column:
 
 
 def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
-    """Windows (item_id, n_words, item_at, window) in which words outnumber placeholders."""
+    """Windows (item, n_words, item_at, window) in which words outnumber placeholders."""
     def of(parts: str) -> DataFrame:
         literal = F.filter(F.slice(parts, F.col("item_at") + 1, size), lambda x: ~x.isin(NUMBER, NAME, UNIT))
-        return (items.select("item_id", parts, F.inline(windows(parts, size)).alias("item_at", "window"))
-                .where(F.size(literal) > size // 2).select("item_id", F.size(parts).alias("n_words"), "item_at", "window"))
+        return (items.select("item", parts, F.inline(windows(parts, size)).alias("item_at", "window"))
+                .where(F.size(literal) > size // 2).select("item", F.size(parts).alias("n_words"), "item_at", "window"))
 
     return of("parts").union(of("lower_parts")).distinct()
 
 
+def literal_windows(items: DataFrame, size: int) -> DataFrame:
+    """Windows (item, n_words, item_at, window) of the items' own words in lower case."""
+    return items.select("item", F.size("item_words").alias("n_words"),
+                        F.inline(windows("item_words", size)).alias("item_at", "window"))
+
+
 def common_runs(places: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """Per document, item and occurrence, the ``runs`` (shift, first, last) of item words that also stand in the document.
 
@@ -71,20 +82,20 @@ def common_runs(places: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     Where there are several, all runs together count as one more, for an item
     that is scattered over the text.
     """
-    along = Window.partitionBy("doc_id", "item_id", "shift").orderBy("item_at")
-    by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    along = Window.partitionBy("doc_id", "item", "shift").orderBy("item_at")
+    by_shift = Window.partitionBy("doc_id", "item").orderBy("shift")
     apart = F.coalesce(F.col("shift") - F.lag("shift").over(by_shift) > size, F.lit(False))
     runs = (places.join(wanted, "window")
-            .select("doc_id", "item_id", "n_words", (F.col("at") - F.col("item_at")).alias("shift"), "item_at").distinct()
+            .select("doc_id", "item", "n_words", (F.col("at") - F.col("item_at")).alias("shift"), "item_at").distinct()
             .withColumn("run", F.col("item_at") - F.row_number().over(along))
-            .groupBy("doc_id", "item_id", "n_words", "shift", "run")
+            .groupBy("doc_id", "item", "n_words", "shift", "run")
             .agg(F.min("item_at").alias("first"), (F.max("item_at") + size - 1).alias("last"))
             .withColumn("apart", apart.cast("int")).withColumn("occurrence", F.sum("apart").over(by_shift)))
-    each = (runs.groupBy("doc_id", "item_id", "n_words", "occurrence")
+    each = (runs.groupBy("doc_id", "item", "n_words", "occurrence")
             .agg(F.collect_list(F.struct("shift", "first", "last")).alias("runs"))
-            .groupBy("doc_id", "item_id", "n_words").agg(F.collect_list("runs").alias("each")))
+            .groupBy("doc_id", "item", "n_words").agg(F.collect_list("runs").alias("each")))
     scattered = F.when(F.size("each") > 1, F.array(F.flatten("each"))).otherwise(F.slice("each", 1, 0))
-    return each.select("doc_id", "item_id", "n_words", F.explode(F.concat("each", scattered)).alias("runs"))
+    return each.select("doc_id", "item", "n_words", F.explode(F.concat("each", scattered)).alias("runs"))
 
 
 def possible(documents: DataFrame, ids: DataFrame) -> DataFrame:
@@ -107,9 +118,9 @@ def beside(documents: DataFrame, likely: DataFrame) -> DataFrame:
         start = F.greatest(F.array_min(x["runs"]["shift"]) - 1, F.lit(0))
         end = F.array_max(x["runs"]["shift"]) + x["n_words"]
         runs = F.transform(x["runs"], lambda r: F.struct((r["shift"] - start).alias("shift"), r["first"], r["last"]))
-        return F.struct(x["item_id"], runs.alias("runs"), F.slice("words", start + 1, end - start).alias("doc_words"))
+        return F.struct(x["item"], runs.alias("runs"), F.slice("words", start + 1, end - start).alias("doc_words"))
 
-    places = likely.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "runs")).alias("places"))
+    places = likely.groupBy("doc_id").agg(F.collect_list(F.struct("item", "n_words", "runs")).alias("places"))
     documents = possible(documents.select("doc_id", "text"), likely)
     return (documents.join(places, "doc_id").select("doc_id", "places", words_of("text").alias("words"))
             .select("doc_id", F.explode(F.transform("places", cut)).alias("place")).select("doc_id", "place.*")
@@ -137,27 +148,38 @@ def enough(same: Column, share: float, least: int, long: int) -> Column:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.8, least: int = 8,
-               long: int = 50) -> DataFrame:
+               long: int = 50, shortest: int = 3) -> DataFrame:
     """Pairs (doc_id, item_id) of documents that hold a benchmark text, with ``found``, the share of its words found.
 
     A document holds an item if ``share`` of the item's words stand in it in
     their order, in any letter case, or an unbroken run of half the item (``least`` words or more)
     or of ``long`` words.  Placeholders count as found with any value of their
     type if at least ``share`` of the values correspond to one value each
-    within one occurrence of the item.
-    Texts of fewer than ``size`` words (also null) neither match nor are
-    found; rows without an id are left out.  Repeated benchmark rows count
-    once.  Other columns are ignored.
+    within one occurrence of the item.  Items of fewer than ``size`` words, and
+    those that are numbers and names throughout, are found with their own values only.
+    Texts of fewer than ``shortest`` words (also null) neither match nor are
+    found; rows without an id are left out.  Of several texts with one item_id,
+    each is searched, and the best one counts.  Other columns are ignored.
     """
-    items = (benchmark.where("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
-             .select("item_id", words_of("text").alias("item_words")).select("*", *templates("item_words")))
-    wanted = stored(benchmark_windows(items, size), "benchmark-windows")  # its size is known when the join is planned
+    texts = (benchmark.where("item_id is not null").select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
+             .select("item_id", F.xxhash64("item_id", "text").alias("item"), words_of("text").alias("item_words"))
+             .select("*", *templates("item_words")))
+    wanted = stored(benchmark_windows(texts, size), "benchmark-windows")  # its size is known when the join is planned
+    bare = texts.join(wanted, "item", "left_anti").select("item_id", "item", lowered("item_words").alias("item_words"))
+    items = stored(texts.join(wanted, "item", "left_semi").select("item_id", "item", "item_words", "parts")
+                   .union(bare.select("*", "item_words")), "benchmark-items")
     documents = documents.where("doc_id is not null")
-    places = (documents.select("doc_id", words_of("text").alias("words")).select("doc_id", *templates("words"))
+    words = documents.select("doc_id", words_of("text").alias("words"))
+    places = (words.select("doc_id", *templates("words"))
               .select("doc_id", F.inline(F.concat(windows("parts", size), windows("lower_parts", size)))))
-    likely = stored(common_runs(places, wanted, size), "likely-leaks")
-
-    pairs = beside(documents, likely).join(items, "item_id").select("doc_id", "item_id", word_pairs().alias("pairs"))
+    runs = common_runs(places, wanted, size)
+    literal = stored(literal_windows(bare, shortest), "literal-windows")
+    if not literal.isEmpty():
+        places = words.select("doc_id", lowered("words").alias("words")).select("doc_id", F.inline(windows("words", shortest)))
+        runs = runs.union(common_runs(places, literal, shortest))
+    likely = stored(runs, "likely-leaks")
+
+    pairs = beside(documents, likely).join(items, "item").select("doc_id", "item_id", word_pairs().alias("pairs"))
     equal = F.transform("pairs", lambda x: F.coalesce(x["item"] == x["doc"], F.lit(False)))
     alike = F.transform("pairs", lambda x: F.coalesce((x["item"] == x["doc"]) | (x["kind"] == x["doc_kind"]), F.lit(False)))
     slots = F.array_distinct(F.transform(

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from lumen.llm.groups import connected_components, group_table, read_table, spread, stored, whole_groups
 from lumen.llm.words import SPACE, RunHasher, blocks, codes, mixed, run_starts
 
-REGISTERS, BAND = 256, 8
+REGISTERS = 256
+#: Chance that a pair exactly at the limit of similarity agrees on no band.
+MISSED = 1e-4
 MANTISSA = 4
 EMPTY = np.uint8(0xFF)
 #: Chance that the registers of two different smallest hashes agree: both have the
@@ -31,6 +33,12 @@ CHANCE = 1 / 3 / 2**MANTISSA
 BLOCK_ROWS = 1024
 
 
+def band_width(percent: int) -> int:
+    """Most registers that a band may have so that pairs ``percent`` % alike are missed with a chance of ``MISSED`` at most."""
+    same = percent / 100 + (1 - percent / 100) * CHANCE
+    return max(width for width in range(1, 17) if width == 1 or (1 - same**width) ** (REGISTERS // width) <= MISSED)
+
+
 def shingle_sets(texts, words: int) -> Iterator[np.ndarray]:
     """Per text: sorted distinct 64-bit hashes of its ``words``-word shingles.
 
@@ -133,10 +141,10 @@ def forest(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
-def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, ``content`` (128-bit sum of the set's hashes), ``marks`` (registers) and ``bands``."""
+def signatures(documents: DataFrame, words: int, width: int) -> DataFrame:
+    """doc_id, n_shingles, ``content`` (128-bit sum of the set's hashes), ``marks`` (registers) and ``bands`` of ``width`` registers."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = np.array([pow(0x9FB21C651E98DF25, k + 1, 2**64) for k in range(BAND)], np.uint64)
+        factors = np.array([pow(0x9FB21C651E98DF25, k + 1, 2**64) for k in range(width)], np.uint64)
         for batch in batches:
             sizes, content, marks, bands = [], [], [], []
             for found in shingle_sets(batch["text"].to_pylist(), words):
@@ -145,7 +153,7 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                 content.append(found.sum(dtype=np.uint64).tobytes()
                                + mixed(found + np.uint64(1)).sum(dtype=np.uint64).tobytes())
                 marks.append(own.tobytes())
-                own = own.reshape(-1, BAND)
+                own = own[:len(own) // width * width].reshape(-1, width)
                 hashed = (own.astype(np.uint64) * factors).sum(1, dtype=np.uint64)
                 hashed = mixed(hashed + np.arange(len(own), dtype=np.uint64))
                 bands.append(hashed[(own != EMPTY).any(1)].view(np.int64))
@@ -216,7 +224,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     nothing.  Ids are expected to be unique; rows without an id keep a null
     component and stay.  Other columns are ignored.
     """
-    signed = stored(signatures(documents, words), "signatures")
+    signed = stored(signatures(documents, words, band_width(percent)), "signatures")
     with_words = signed.where("n_shingles > 0 and doc_id is not null")
     same = stored(group_table(with_words, "content", "doc_id"), "same-sets")
     heads = with_words.join(same.select("content", F.col("least").alias("doc_id")), ["content", "doc_id"])

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.llm.groups import read_table
@@ -70,8 +70,8 @@ def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35, 35)))
 
 
-def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
-    """All rows and columns of ``documents`` with ``score``, the chance that a text is good (0 to 1).
+def quality_score(text: str, weights: np.ndarray) -> Column:
+    """The chance that a text is good (0 to 1).
 
     A text without words (also null) gets the score of the intercept.
     """
@@ -83,7 +83,7 @@ def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
             yield pd.Series([float(_sigmoid(weights[t] @ v + weights[-1])) for t, v in ngram_features(batch, bits)],
                             dtype=float)
 
-    return documents.withColumn("score", score("text"))
+    return score(text)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> np.ndarray:
@@ -101,5 +101,5 @@ def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a third of the labels is held out of the fit."""
     documents = read_table(spark, folder, "documents")
     weights = fit_quality(documents, training_labels(read_table(spark, folder, "labels")))
-    return score_quality(documents.select("doc_id", "text"), weights).select(
+    return documents.select("doc_id", quality_score("text", weights).alias("score")).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

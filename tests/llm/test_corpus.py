@@ -293,6 +293,34 @@ def test_leaks_with_two_versions_in_one_text(spark):
     assert leaked(spark, f"{item} . {first}", f"{first} . {second}", " . ".join(edited), item=item) == [0, 1, 2]
 
 
+def test_leaks_equal_a_search_for_every_item(spark):
+    # made-up items of every length from 1 on, some of them short questions, sums and names, two with the same id
+    rnd = random.Random(6)
+    vocabulary = ["".join(rnd.choices("abcdefgh", k=rnd.randint(3, 7))) for _ in range(400)]
+    items = ["Who wrote Hamlet?", "Is 97 prime?", "12 + 7 = 19 and 30 - 4 = 26, 5 + 5 = 10", "Anna Karl Ute Jan Eva Tom Ida",
+             "7 kg", "alone", None, "", "1, 22, 333, 4444, 55555"]
+    items += [" ".join(rnd.choices(vocabulary, k=n)) for n in range(1, 40)]
+    rows = [(max(i, 1), text, "x") for i, text in enumerate(items)]
+
+    def words(text):
+        return re.findall(r"[0-9]+(?:[.,:][0-9]+)*|[^\W\d_]+", (text or "").lower())
+
+    texts = []
+    for _ in range(300):
+        parts = [" ".join(rnd.choices(vocabulary, k=rnd.randint(0, 60)))]
+        for item in rnd.choices(items, k=rnd.randint(0, 3)):
+            part = (item or "").split()
+            part = part if rnd.random() < 0.6 else part[:len(part) // 3]  # a third of an item is no leak
+            parts += [rnd.choice([str, str.upper, str.lower])(" ".join(part)), " ".join(rnd.choices(vocabulary, k=9))]
+        texts.append(" ; ".join(parts))
+    wanted = {(d, i) for i, item, _ in rows if len(words(item)) > 2 for d, text in enumerate(texts)
+              if f" {' '.join(words(item))} " in f" {' '.join(words(text))} "}
+    found = leaks.find_leaks(spark.createDataFrame([(d, t, None) for d, t in enumerate(texts)], "doc_id long, text string, item string"),
+                             spark.createDataFrame(rows, "item_id long, text string, doc_id string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == wanted
+    assert len({i for _, i in wanted}) == 41 and found.count() == len(wanted)
+
+
 def test_leaks_in_other_letter_case(spark):
     item = "Every Week Maria Brings Paul 14 Pears and Every Month Paul Sells 9 Baskets of Plums"
     other = item.replace("14", "20").replace("9", "8")
@@ -349,7 +377,7 @@ def test_empty_tables_and_null_ids(spark, empty, tmp_path):
         assert repeats.remove_repeats(docs).count() == count
         assert pieces.encode_pieces(docs, model).count() == count
         assert sharding.write_shuffled_shards(docs, str(tmp_path / f"s{count}")).count() == count
-        assert quality.score_quality(docs, np.zeros(1025, np.float32)).count() == count
+        assert docs.select(quality.quality_score("text", np.zeros(1025, np.float32))).dropna().count() == count
         token_files.write_token_files(docs, str(tmp_path / f"t{count}"), os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
         assert token_files.read_token_files(spark, str(tmp_path / f"t{count}")).count() == count
 
@@ -361,3 +389,10 @@ def test_pipeline_on_odd_rows(spark):
     assert 0 < result.count() < docs.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs.limit(0), folder).columns == docs.columns
+    scored = docs.withColumn("score", F.lit(-7)).withColumn("component_id", F.lit("x"))
+    kept = corpus_pipeline.good_quality(spark, scored, folder)
+    assert kept.columns == scored.columns and not kept.isEmpty() and kept.where("score <> -7").isEmpty()
+
+
+def test_narrower_bands_for_lower_similarity():
+    assert [near.band_width(percent) for percent in (80, 85, 95)] == [6, 8, 16]
