@@ -18,13 +18,13 @@ from lumen.llm.groups import read_table, stored
 from lumen.llm.leaks import find_leaks
 from lumen.llm.near import near_duplicates
 from lumen.llm.pieces import encode_pieces
-from lumen.llm.quality import fit_quality, score_quality
+from lumen.llm.quality import fit_quality, quality_score
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, fitted on the labelled ones, finds more likely bad than good."""
     weights = fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, weights).where("score >= 0.5").select(docs.columns)
+    return docs.where(quality_score("text", weights) >= 0.5)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
