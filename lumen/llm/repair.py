@@ -9,11 +9,17 @@ reaches over the end of a document, so one document can be decoded alone.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-_SLOTS = 1 << 18
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Symbols take 16 bits, a pair of them 32.
+SYMBOLS = 1 << 16
+_SLOT_BITS = 18
+
+
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOT_BITS)
 
 
 @dataclass
@@ -24,39 +30,44 @@ class Grammar:
     rules: np.ndarray
     rounds: np.ndarray
 
-    @property
-    def lengths(self) -> np.ndarray:
-        """Number of ids that each new symbol stands for."""
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """Number of ids that each symbol stands for."""
         sizes = np.ones(self.first + len(self.rules), np.int64)
-        begin = 0
-        for end in self.rounds:
+        for begin, end in zip([0, *self.rounds], self.rounds):
             sizes[self.first + begin:self.first + end] = sizes[self.rules[begin:end]].sum(1)
-            begin = end
-        return sizes[self.first:]
+        return sizes
+
+    @cached_property
+    def spelled(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids behind every symbol, one symbol after the other, and where each one's ids begin."""
+        begins = np.cumsum(self.sizes) - self.sizes
+        ids = np.zeros(self.sizes.sum(), np.uint32)
+        ids[:self.first] = np.arange(self.first)
+        for begin, end in zip([0, *self.rounds], self.rounds):
+            left, right = self.rules[begin:end].T
+            for part, at in ((left, begins[self.first + begin:self.first + end]),
+                             (right, begins[self.first + begin:self.first + end] + self.sizes[left])):
+                ids[_runs(at, self.sizes[part])] = ids[_runs(begins[part], self.sizes[part])]
+        return ids, begins
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        """The ids behind any run of symbols, latest rules first."""
-        symbols = symbols.astype(np.uint32)
-        bounds = [0, *self.rounds.tolist()]
-        for begin, end in zip(bounds[-2::-1], bounds[:0:-1]):
-            new = (symbols >= self.first + begin) & (symbols < self.first + end)
-            if not new.any():
-                continue
-            at = np.arange(len(symbols)) + np.concatenate([[0], np.cumsum(new)[:-1]])
-            wider = np.empty(len(symbols) + new.sum(), np.uint32)
-            wider[at] = symbols
-            pairs = self.rules[symbols[new] - self.first]
-            wider[at[new]], wider[at[new] + 1] = pairs[:, 0], pairs[:, 1]
-            symbols = wider
-        return symbols
-
-
-def compress(ids: np.ndarray, ends: np.ndarray, first: int, symbols: int = 1 << 16,
-             least: int = 16) -> tuple[Grammar, np.ndarray, np.ndarray]:
+        """The ids behind any run of symbols."""
+        ids, begins = self.spelled
+        return ids[_runs(begins[symbols], self.sizes[symbols])]
+
+
+def _runs(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Indexes of ``counts`` places in a row from each begin on."""
+    ends = np.cumsum(counts)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + counts, counts)
+
+
+def compress(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 16) -> tuple[Grammar, np.ndarray, np.ndarray]:
     """Grammar, shortened row, and where each document ends in it.
 
     ``ends`` are the documents' ends in ``ids``, each after at least one id;
-    new symbols lie from ``first`` up to ``symbols``, so 16 bits hold them all.
+    ids lie below ``first``, and new symbols from there on.
     Each round counts all pairs and replaces those that occur at least an eighth as
     often as the most frequent one, from left to right where they overlap.
     This ends when no pair occurs ``least`` times or no symbol is left.
@@ -64,32 +75,29 @@ def compress(ids: np.ndarray, ends: np.ndarray, first: int, symbols: int = 1 <<
     row = ids.astype(np.uint32)
     last = np.zeros(len(row), bool)
     last[np.asarray(ends, np.int64) - 1] = True
-    rules, marks, free = [np.zeros((0, 2), np.uint32)], [], symbols - first
+    rules, marks, free = [np.zeros((0, 2), np.uint32)], [], SYMBOLS - first
     while free > 0:
-        pairs = (row[:-1].astype(np.uint64) << np.uint64(32)) | row[1:]
+        pairs = (row[:-1] << np.uint32(16)) | row[1:]
         seen, counts = np.unique(pairs[~last[:-1]], return_counts=True)
         often = np.flatnonzero(counts >= max(least, counts.max(initial=0) // 8))
         chosen = seen[often[np.argsort(-counts[often], kind="stable")[:free]]]
         if not len(chosen):
             break
-        slot = (chosen * _FACTOR) >> np.uint64(46)
-        chosen = chosen[np.sort(np.unique(slot, return_index=True)[1])]  # one pair a slot; others wait for the next round
-        table, number = np.full(_SLOTS, 2**64 - 1, np.uint64), np.zeros(_SLOTS, np.uint32)
-        slot = ((chosen * _FACTOR) >> np.uint64(46)).astype(np.int64)
-        table[slot] = chosen
-        number[slot] = symbols - free + np.arange(len(chosen))
-        slot = ((pairs * _FACTOR) >> np.uint64(46)).astype(np.int64)
-        places = np.flatnonzero((table[slot] == pairs) & ~last[:-1])
+        chosen = chosen[np.sort(np.unique(_slots(chosen), return_index=True)[1])]  # one a slot; others wait for the next round
+        # an empty slot holds a pair that belongs elsewhere, so nothing matches there
+        table, number = np.full(1 << _SLOT_BITS, chosen[0]), np.zeros(1 << _SLOT_BITS, np.uint32)
+        table[_slots(chosen)] = chosen
+        number[_slots(chosen)] = SYMBOLS - free + np.arange(len(chosen))
+        places = np.flatnonzero((table[_slots(pairs)] == pairs) & ~last[:-1])
         begins = np.diff(places, prepend=-2) > 1  # of places in a row, every other one
         run = np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))
         places = places[(np.arange(len(places)) - run) % 2 == 0]
-        row[places] = number[slot[places]]
+        row[places] = number[_slots(pairs[places])]
         last[places] = last[places + 1]
         keep = np.ones(len(row), bool)
         keep[places + 1] = False
         row, last = row[keep], last[keep]
-        rules.append(np.stack([chosen >> np.uint64(32), chosen & np.uint64(2**32 - 1)], 1).astype(np.uint32))
+        rules.append(np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], 1))
         free -= len(chosen)
-        marks.append(symbols - first - free)
-    grammar = Grammar(first, np.concatenate(rules), np.array(marks, np.int64))
-    return grammar, row.astype(np.uint16 if symbols <= 1 << 16 else np.uint32), np.flatnonzero(last) + 1
+        marks.append(SYMBOLS - first - free)
+    return Grammar(first, np.concatenate(rules), np.array(marks, np.int64)), row.astype(np.uint16), np.flatnonzero(last) + 1

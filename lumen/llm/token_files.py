@@ -96,7 +96,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
             return pa.RecordBatch.from_pylist([{
                 "part": part, "start": start, "n_ids": size, "doc_ids": docs, "ends": row_ends.tolist(),
                 "symbols": row.astype("<u2").tobytes(), "rules": grammar.rules.astype("<u4").tobytes(),
-                "rounds": grammar.rounds.tolist(), "lengths": grammar.lengths.tolist()}], schema)
+                "rounds": grammar.rounds.tolist(), "lengths": grammar.sizes[vocabulary:].tolist()}], schema)
 
         for batch in batches:
             for few in slices(batch.num_rows):
