@@ -12,6 +12,8 @@ from itertools import islice
 
 import numpy as np
 
+from lumen.llm.words import RunHasher, codes
+
 #: A full table is emptied, so that memory stays bounded; its chunks are then encoded again.
 LIMIT = 1_000_000
 
@@ -38,11 +40,18 @@ class ChunkTable:
         for text in texts:
             chunks += [numbers.setdefault(c, len(numbers)) for c in self.split(text)]
             bounds.append(len(chunks))
-        if len(numbers) > known:
-            new = self.encode(list(islice(numbers, known, None)))
+        self.learn(list(islice(numbers, known, None)))
+        return self.ids_of(np.array(chunks, np.int64), np.array(bounds))
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode chunks that are new to the table."""
+        if chunks:
+            new = self.encode(chunks)
             self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in new])])
-        at = np.array(chunks, np.int64)
+
+    def ids_of(self, at: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a row of chunk numbers, and where those of the texts begin whose chunks begin at ``bounds``."""
         starts, counts = self.ends[at], self.ends[at + 1] - self.ends[at]
         before = np.zeros(len(at) + 1, np.int64)
         np.cumsum(counts, out=before[1:])
@@ -50,6 +59,33 @@ class ChunkTable:
         return flat, before[bounds]
 
 
+class HashedChunkTable(ChunkTable):
+    """Chunk table that knows chunks by 64-bit hashes of their bytes, found with numpy instead of a loop over chunks.
+
+    ``starts`` gives the places where chunks begin in the texts' joined bytes
+    (UTF-8), from these and the texts' offsets; every text that is not empty begins one.
+    """
+
+    def __init__(self, starts: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                 encode: Callable[[list[str]], list[list[int]]], limit: int = LIMIT) -> None:
+        super().__init__(str.split, encode, limit)
+        self.starts, self.hasher, self.codes = starts, RunHasher(), codes(fold_case=False, keep_space=True)
+
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.numbers) > self.limit:
+            self._empty()
+        numbers, known = self.numbers, len(self.numbers)
+        parts = [text.encode() for text in texts]
+        joined = b"".join(parts)
+        data, offsets = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, parts)])
+        starts = self.starts(data, offsets)
+        hashes, first, which = np.unique(self.hasher(self.codes[data], starts), return_index=True, return_inverse=True)
+        at = np.array([numbers.setdefault(h, len(numbers)) for h in hashes.tolist()], np.int64)
+        ends, new = np.append(starts[1:], len(data)), first[at >= known]
+        self.learn([joined[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+        return self.ids_of(at[which], np.searchsorted(starts, offsets))
+
+
 def slices(count: int, size: int = 256) -> list[slice]:
     """A few hundred texts at a time keep the lists of chunks small."""
     return [slice(a, a + size) for a in range(0, count, size)]

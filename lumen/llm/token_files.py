@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.chunk_table import ChunkTable, slices
+from lumen.llm.chunk_table import HashedChunkTable, slices
 from lumen.llm.groups import read_table
 from lumen.llm.repair import Grammar, compress
 from lumen.session import shared_dir
@@ -28,31 +28,36 @@ from lumen.session import shared_dir
 SHARD_IDS = 2_000_000
 FORMAT = ("part int, start long, n_ids long, doc_ids array<long>, ends array<long>, symbols binary, "
           "rules binary, rounds array<long>, lengths array<long>")
-_BEFORE_WORD = re.compile(r"(?=[ \n]\S)")
+#: First bytes of characters that are surely no white space: of others, some beginning with C2, E1, E2 or E3 are.
+_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 #: Byte-level vocabularies write a byte as its Latin-1 character if that is visible, else as the next one from 256 on.
 _HIDDEN = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
 _BYTE_NAMES = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
 @lru_cache(maxsize=1)
-def token_table(tokenizer_file: str) -> ChunkTable:
+def token_table(tokenizer_file: str) -> HashedChunkTable:
     """Chunk table of a byte-level BPE tokenizer, shared by all tasks of a worker process.
 
-    The tokenizer always cuts before a blank or line end that a word follows, and around the names of special tokens,
-    which count as that token.
+    The tokenizer always cuts before a blank or line end that a word follows.  A text with the name of a special token,
+    which counts as that token, is one chunk.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
     names = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    special = re.compile("(" + "|".join(map(re.escape, names)) + ")")
-
-    def cut(text: str) -> list[str]:
-        if not any(name in text for name in names):
-            return _BEFORE_WORD.split(text)
-        return [chunk for part in special.split(text)
-                for chunk in ([part] if part in names else _BEFORE_WORD.split(part))]
+    special = re.compile("|".join(map(re.escape, names)).encode() or rb"(?!)")
+
+    def starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        begins = np.zeros(len(data) + 1, bool)
+        begins[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & _SOLID[data[1:]]
+        begins[offsets[1:] - 1] = False  # what follows belongs to the next text
+        for name in special.finditer(data):
+            text = np.searchsorted(offsets, name.start(), "right")
+            begins[offsets[text - 1]:offsets[text]] = False
+        begins[offsets] = True
+        return np.flatnonzero(begins[:-1])
 
     model, blank = tokenizer.model, chr(_BYTE_NAMES[0x20])
     marks = {mark: [model.token_to_id(mark)] for mark in (".", ",")}
@@ -76,7 +81,7 @@ def token_table(tokenizer_file: str) -> ChunkTable:
         others = iter(tokenizer.encode_batch_fast(rest, add_special_tokens=False))
         return [next(others).ids if ids is None else ids for ids in out]
 
-    return ChunkTable(cut, encode)
+    return HashedChunkTable(starts, encode)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,

@@ -13,12 +13,13 @@ _BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 20
 
 
-def codes(fold_case: bool = True) -> np.ndarray:
-    """One random number per byte; A-Z count as a-z if ``fold_case``, white space as nothing."""
+def codes(fold_case: bool = True, keep_space: bool = False) -> np.ndarray:
+    """One random number per byte; A-Z count as a-z if ``fold_case``, white space as nothing unless ``keep_space``."""
     table = _CODES.copy()
     if fold_case:
         table[ord("A"):ord("Z") + 1] = table[ord("a"):ord("z") + 1]
-    table[SPACE] = 0
+    if not keep_space:
+        table[SPACE] = 0
     return table
 
 
