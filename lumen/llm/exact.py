@@ -10,51 +10,60 @@ their ordered lists of these short names.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lumen.llm.groups import group_table, read_table, spread, stored
 
 #: Whitespace runs other than one single space; replacing these by one space normalises a text.
-UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-WINDOW = 32
+UNEVEN_SPACE = re.compile(r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+")
+WINDOW, BLOCK = 32, 1 << 20
 _GEAR = np.random.default_rng(20240401).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def cut(text: str, mean_bytes: int = 2048) -> list[str]:
-    """Cut a text after each character at which a rolling hash of the last 32 bytes is small.
+def cut(text: str, mean_bytes: int = 2048) -> Iterator[bytes]:
+    """Cut a text (as UTF-8) after each character at which a rolling hash of the last 32 bytes is small.
 
     An empty text gives no chunk.  A cut never splits a character.
     """
-    data = text.encode()
-    if len(data) <= WINDOW:
-        return [text] if text else []
-    sums = _GEAR[np.frombuffer(data, np.uint8)]
-    width = 1
-    while width < WINDOW:  # the hash of 2w bytes from those of w bytes
-        wider = sums.copy()
-        wider[width:] += sums[:-width] << np.uint64(width)
-        sums, width = wider, 2 * width
-    ends = np.flatnonzero(sums[WINDOW - 1:-1] < np.uint64(2**64 // mean_bytes)) + WINDOW
-    starts_char = (np.frombuffer(data, np.uint8)[ends] & 0xC0) != 0x80
-    bounds = [0, *ends[starts_char].tolist(), len(data)]
-    return [data[a:b].decode() for a, b in zip(bounds, bounds[1:])]
-
-
-@F.pandas_udf(T.ArrayType(T.BinaryType()))
-def chunk_digests(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    for batch in texts:
-        yield batch.map(lambda text: [hashlib.sha256(chunk.encode()).digest() for chunk in cut(text)])
-
-
-def normalised(text: str = "text") -> Column:
-    """The text with every whitespace run as one space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), UNEVEN_SPACE, " ")
+    data, begin = text.encode(), 0
+    for start in range(0, len(data), BLOCK):  # a very long text is hashed piece by piece
+        values = np.frombuffer(data, np.uint8, min(BLOCK + WINDOW, len(data) - start), start)
+        if len(values) <= WINDOW:
+            break
+        sums, width = _GEAR[values], 1
+        while width < WINDOW:  # the hash of 2w bytes from those of w bytes
+            sums[width:] += sums[:-width] << np.uint64(width)
+            width *= 2
+        ends = np.flatnonzero(sums[WINDOW - 1:-1] < np.uint64(2**64 // mean_bytes)) + WINDOW
+        for end in (ends[(values[ends] & 0xC0) != 0x80] + start).tolist():
+            yield data[begin:end]
+            begin = end
+    if data:
+        yield data[begin:]
+
+
+def recipes_of(documents: DataFrame) -> DataFrame:
+    """doc_id, ``text_sha256`` of each text with every whitespace run as one space, and ``digests`` of its chunks."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, digests = [], []
+            for text in batch["text"]:  # one text at a time, so that few copies are held
+                whole = UNEVEN_SPACE.sub(" ", text.as_py() or "")
+                names.append(hashlib.sha256(whole.encode()).hexdigest())
+                digests.append([hashlib.sha256(chunk).digest() for chunk in cut(whole)])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(names, pa.string()), pa.array(digests, pa.list_(pa.binary()))],
+                ["doc_id", "text_sha256", "digests"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(
+        digest, f"doc_id {kind}, text_sha256 string, digests array<binary>")
 
 
 def verified_name_bytes(recipes: DataFrame, name_bytes: int = 8) -> int:
@@ -76,9 +85,7 @@ def find_exact_copies(documents: DataFrame, name_bytes: int = 8) -> DataFrame:
     as kept.  Other columns are ignored, and an empty table gives no rows.
     """
     # written once: the texts are not read again for each use of their recipes
-    recipes = stored(documents.select("doc_id", normalised().alias("whole"))
-                     .select("doc_id", F.sha2("whole", 256).alias("text_sha256"), chunk_digests("whole").alias("digests")),
-                     "recipes")
+    recipes = stored(recipes_of(documents), "recipes")
     width = verified_name_bytes(recipes, name_bytes)
     names = F.transform("digests", lambda x: F.hex(F.substring(x, 1, width)))
     recipes = recipes.select("doc_id", "text_sha256", F.array_join(names, "").alias("recipe"))

@@ -63,11 +63,14 @@ def test_exact_copies(documents, texts, name_bytes):
         assert row.text_sha256 == hashlib.sha256(plain[k].encode()).hexdigest()
 
 
-def test_cuts_depend_on_content_alone():
+def test_cuts_depend_on_content_alone(monkeypatch):
     text = " ".join(made_up_texts()[:40])
-    whole, shifted = exact.cut(text, 256), exact.cut("something before " + text, 256)
-    assert "".join(whole) == text and len(whole) > 20
+    whole, shifted = list(exact.cut(text, 256)), list(exact.cut("something before " + text, 256))
+    assert b"".join(whole) == text.encode() and len(whole) > 20
     assert whole[1:] == shifted[-len(whole) + 1:]
+    assert all(chunk.decode() for chunk in whole)
+    monkeypatch.setattr(exact, "BLOCK", 1000)
+    assert list(exact.cut(text, 256)) == whole
 
 
 @pytest.mark.parametrize("block", [3, 1000])
