@@ -68,7 +68,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 16) ->
 
     ``ends`` are the documents' ends in ``ids``, each after at least one id;
     ids lie below ``first``, and new symbols from there on.
-    Each round counts all pairs and replaces those that occur at least an eighth as
+    Each round counts all pairs and replaces those that occur at least a sixteenth as
     often as the most frequent one, from left to right where they overlap.
     This ends when no pair occurs ``least`` times or no symbol is left.
     """
@@ -79,7 +79,7 @@ def compress(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 16) ->
     while free > 0:
         pairs = (row[:-1] << np.uint32(16)) | row[1:]
         seen, counts = np.unique(pairs[~last[:-1]], return_counts=True)
-        often = np.flatnonzero(counts >= max(least, counts.max(initial=0) // 8))
+        often = np.flatnonzero(counts >= max(least, counts.max(initial=0) // 16))
         chosen = seen[often[np.argsort(-counts[often], kind="stable")[:free]]]
         if not len(chosen):
             break

@@ -104,7 +104,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                 "rounds": grammar.rounds.tolist(), "lengths": grammar.sizes[vocabulary:].tolist()}], schema)
 
         for batch in batches:
-            for few in slices(batch.num_rows):
+            for few in slices(batch.num_rows, 1024):
                 rows = batch.slice(few.start, few.stop - few.start)
                 flat, bounds = table([text or "" for text in rows["text"].to_pylist()])
                 for doc, a, b in zip(rows["doc_id"].to_pylist(), bounds, bounds[1:]):
