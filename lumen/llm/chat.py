@@ -4,11 +4,16 @@ Running sums of the turns' tokens cut a conversation between turns.  Each
 window opens with the system turn, repeats a limited part of the turns before
 it as context, and then holds new turns.  Only new assistant turns are targets
 of the loss, so each is learnt once.
+
+Turns are shuffled and sorted once; the windows are then written in one pass
+over the turns of each task.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +22,9 @@ from pyspark.sql import types as T
 
 #: What tokenizers and templates may take for a mark of their own when it occurs inside a text.
 _CONTROL = r"(\||/?s>|/?INST\]|</?SYS>)"
-TURN = r"<\|turn (new|again) ([^|]*)\|>([\s\S]*?)<\|end\|>"
+NEW, AGAIN, END = "<|turn new ", "<|turn again ", "<|end|>"
+#: Windows are passed on in batches of about this many bytes.
+BATCH_BYTES = 16_000_000
 
 
 def escaped(text: Column) -> Column:
@@ -34,28 +41,48 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\w+|[^\w\s]")).cast("long")
 
 
-def filled(budget: int, history: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Number windows over turns in order: a window takes new turns as long as they fit beside system turn and history.
+def filled(turns: Iterator[tuple], budget: int, history: int) -> Iterator[tuple]:
+    """Windows (conv_id, window, text, n_tokens) of turns (conv_id, first, system, tokens, body) in order.
 
-    Adds ``sum`` (tokens of the turns before), ``window``, and ``start`` (the ``sum`` at which the window begins).
+    A window takes new turns as long as they fit beside system turn and
+    history.  ``first`` marks the first turn of a conversation.
     """
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = start = window = head = 0
-        for batch in batches:
-            found = []
-            for position, tokens, system in zip(*(batch[c].to_pylist() for c in ("position", "tokens", "system"))):
-                if position == 1:  # another conversation
-                    before = start = window = 0
-                    head = tokens if system else 0
-                own = 0 if system else tokens
-                if before > start and before + own - start > budget - head - min(start, history):
-                    start, window = before, window + 1
-                found.append((before, window, start))
-                before += own
-            added = pa.array(found, pa.list_(pa.int64(), 3)).flatten().to_numpy().reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *[pa.array(column) for column in added.T]],
-                                             [*batch.schema.names, "sum", "window", "start"])
-    return assign
+    begun = False
+    for conv_id, first, system, tokens, body in turns:
+        if first:
+            if begun:
+                yield of, window, b"".join(parts), total
+            begun, of, opening, head = True, conv_id, [(tokens, body)] if system else [], tokens if system else 0
+            window = total = before = start = 0
+            parts, new = [], []
+        elif before > start and before + tokens - start > budget - head - min(start, history):
+            yield of, window, b"".join(parts), total
+            again = opening + [(n, text) for at, n, text in new if before - at <= history]
+            parts, total = [AGAIN.encode() + text for _, text in again], sum(n for n, _ in again)
+            window, start, new = window + 1, before, []
+        parts.append(NEW.encode() + body)
+        total += tokens
+        if not system:
+            new.append((before, tokens, body))
+            before += tokens
+    if begun:
+        yield of, window, b"".join(parts), total
+
+
+def _write_windows(budget: int, history: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            schema = pa.schema([first.schema.field("conv_id"), ("window", pa.int64()), ("text", pa.binary()), ("n_tokens", pa.int64())])
+            turns = (turn for batch in chain([first], batches) for turn in zip(*(c.to_pylist() for c in batch.columns)))
+            found, size = [], 0
+            for window in chain(filled(turns, budget, history), [None]):
+                if window:
+                    found.append(window)
+                    size += len(window[2])
+                if found and (size >= BATCH_BYTES or not window):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+                    found, size = [], 0
+    return write
 
 
 def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 128, tokens=word_count) -> DataFrame:
@@ -69,32 +96,17 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 128, token
     ``<|turn new role|>...<|end|>``, or ``again`` in place of ``new`` if it is
     context; control strings inside texts and roles are escaped.
     """
-    conversation = Window.partitionBy("conv_id")
-    inside = conversation.orderBy("turn", "role", "text")
-    counted = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-                            F.coalesce("text", F.lit("")).alias("text"))
-               .withColumn("tokens", tokens(F.col("text")) + 2)
-               .withColumn("position", F.row_number().over(inside))
-               .withColumn("system", (F.col("role") == "system") & (F.col("position") == 1)))
-    placed = counted.drop("turn").sortWithinPartitions("conv_id", "position")
-    longs = [T.StructField(name, T.LongType()) for name in ("sum", "window", "start")]
-    placed = placed.mapInArrow(filled(budget, history), T.StructType([*placed.schema.fields, *longs]))
-    following = conversation.orderBy("window").rangeBetween(1, 1)
-    placed = placed.withColumn("next", F.min("window").over(following)).withColumn("next_start", F.min("start").over(following))
-    recent = F.col("next_start") - F.col("sum") <= history
-    new = placed.withColumn("kind", F.lit("new"))
-    again = placed.where(~F.col("system") & recent).withColumn("window", F.col("next")).withColumn("kind", F.lit("again"))
-    opening = (placed.where("system").drop("window").withColumnRenamed("conv_id", "of")
-               .join(placed.where("window > 0").select("conv_id", "window").distinct(),
-                     F.col("of").eqNullSafe(F.col("conv_id"))).drop("of").withColumn("kind", F.lit("again")))
-    segment = F.concat(F.lit("<|turn "), "kind", F.lit(" "), F.regexp_replace(escaped(F.col("role")), r"\|", "/"),
-                       F.lit("|>"), escaped(F.col("text")), F.lit("<|end|>"))
-    parts = new.unionByName(again).unionByName(opening).select("conv_id", "window", "position", "tokens",
-                                                               segment.alias("segment"))
-    return parts.groupBy("conv_id", "window").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("position", "segment"))),
-                                 lambda x: x["segment"]), "").alias("text"),
-        F.sum("tokens").alias("n_tokens"))
+    order = ("turn", "role", "text")
+    body = F.concat(F.regexp_replace(escaped(F.col("role")), r"\|", "/"), F.lit("|>"), escaped(F.col("text")), F.lit(END))
+    placed = (turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
+              .withColumn("first", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)) == 1)
+              .sortWithinPartitions("conv_id", *order)
+              .select("conv_id", "first", (F.col("first") & (F.col("role") == "system")).alias("system"),
+                      (tokens(F.col("text")) + 2).alias("tokens"), body.cast("binary").alias("body")))
+    written = T.StructType([placed.schema["conv_id"], T.StructField("window", T.LongType()),
+                            T.StructField("text", T.BinaryType()), T.StructField("n_tokens", T.LongType())])
+    return (placed.mapInArrow(_write_windows(budget, history), written)
+            .withColumn("text", F.col("text").cast("string")))
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -102,29 +114,26 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
     ``is_target`` marks the texts that the loss covers.
     """
-    text = F.col("text")
-    kinds, roles, texts = (F.regexp_extract_all(text, F.lit(TURN), F.lit(i)) for i in (1, 2, 3))
-    turns = F.filter(F.arrays_zip(kinds.alias("kind"), roles.alias("role"), texts.alias("text")),
-                     lambda x: x["kind"] == "new")
-    return (windows.withColumn("turns", turns)
-            .select("conv_id", "window", "n_tokens", F.length("text").alias("chars"),
-                    F.transform("turns", lambda x: unescaped(x["role"])).alias("roles"),
-                    F.transform("turns", lambda x: unescaped(x["text"])).alias("texts"),
+    new = F.filter(F.split("text", re.escape(END)), lambda x: x.startswith(NEW))
+    turns = F.transform(new, lambda x: F.struct(
+        unescaped(F.substr(F.substring_index(x, "|>", 1), F.lit(len(NEW) + 1))).alias("role"),
+        unescaped(F.substr(x, F.position(F.lit("|>"), x) + 2)).alias("text")))
+    return (windows.select("conv_id", "window", "n_tokens", F.length("text").alias("chars"), turns.alias("turns"))
+            .select("conv_id", "window", "n_tokens", "chars", F.col("turns.role").alias("roles"),
+                    F.col("turns.text").alias("texts"),
                     F.transform("turns", lambda x: x["role"] == "assistant").alias("is_target")))
 
 
 def conversation_digests(windows: DataFrame) -> DataFrame:
     """Per conversation, what its formatted windows hold: turns, and the text that the loss covers."""
-    turns = F.arrays_zip("roles", "texts", "is_target")
-    parts = read_windows(windows).select(
-        "conv_id", "window", "chars", F.size("roles").alias("n"),
-        F.array_join(F.transform(turns, lambda x: F.concat(x["roles"], F.lit("\n"), x["texts"], F.lit("\n"))), "")
-        .alias("turns"),
-        F.array_join(F.transform(F.filter(turns, lambda x: x["is_target"]), lambda x: x["texts"]), "").alias("loss"))
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("n").cast("long").alias("n_turns"), F.sum("chars").cast("long").alias("formatted_chars"),
-        F.array_sort(F.collect_list(F.struct("window", "turns", "loss"))).alias("parts"))
-    joined = {name: F.array_join(F.col("parts")[name], "") for name in ("turns", "loss")}
-    return whole.select("conv_id", "n_turns", F.sha2(joined["turns"], 256).alias("turns_sha256"),
-                        F.length(joined["loss"]).cast("long").alias("loss_chars"),
-                        F.sha2(joined["loss"], 256).alias("loss_sha256"), "formatted_chars")
+    turns = F.arrays_zip("roles", "texts", "is_target").alias("turns")
+    whole = read_windows(windows).groupBy("conv_id").agg(
+        F.sum("chars").cast("long").alias("formatted_chars"),
+        F.array_sort(F.collect_list(F.struct("window", turns))).alias("parts"))
+    said = F.array_join(F.transform("turns", lambda x: F.concat(x["roles"], F.lit("\n"), x["texts"], F.lit("\n"))), "")
+    learnt = F.array_join(F.transform(F.filter("turns", lambda x: x["is_target"]), lambda x: x["texts"]), "")
+    return (whole.select("conv_id", "formatted_chars", F.flatten("parts.turns").alias("turns"))
+            .select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                    learnt.alias("loss"), "formatted_chars")
+            .select("conv_id", "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"),
+                    F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars"))

@@ -251,6 +251,13 @@ def test_chat_windows_are_filled_and_digested(spark):
         assert row.formatted_chars == sum(len(w.text) for w in found[row.conv_id])
 
 
+def test_chat_turns_are_shuffled_and_sorted_once(spark, capsys):
+    frame = spark.createDataFrame([(1, 0, "user", "made up")], "conv_id long, turn long, role string, text string")
+    chat.chat_windows(frame).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
 def test_leaks(spark, documents, empty):
     item = "Anna buys 12 apples for 5 euros and gives 12 of them to her brother who lives near the old mill"
     other = item.replace("Anna", "Peter").replace("12", "30").replace("5", "8")
