@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -300,3 +301,9 @@ def test_a_saved_classifier_is_loaded_not_trained_again(spark, monkeypatch):
     per_label = {r.label: (r.n, r.correct) for r in images.evaluate(again, data).collect()}
     assert per_label.pop(None) == (wanted["size"].sum(), wanted["sum"].sum())
     assert per_label == {label: (n, k) for label, n, k in wanted.itertuples()}
+
+
+def test_pictures_are_prepared_in_small_parts():
+    rows = pd.DataFrame({"image_id": range(600), "label": "A", "height": 1, "width": 1, "n_channels": 1, "data": b"a"})
+    parts = list(images._prepare_batches([rows]))
+    assert max(map(len, parts)) <= 256 and pd.concat(parts)["image_id"].tolist() == list(range(600))
