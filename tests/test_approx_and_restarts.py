@@ -303,6 +303,26 @@ def test_a_saved_classifier_is_loaded_not_trained_again(spark, monkeypatch):
     assert per_label == {label: (n, k) for label, n, k in wanted.itertuples()}
 
 
+def _letters(spark, folder):
+    """Sixty small pictures of two letters: a dark bar that stands or lies."""
+    rows = []
+    for i in range(60):
+        picture = np.full((12, 12, 4), 255, np.uint8)
+        picture[(slice(None), 5) if i % 2 else (5, slice(None))] = [0, 0, i, 255]
+        rows.append((i, f"file:/letters/{'AB'[i % 2]}/{i}.png", 12, 12, 4, 24, picture.tobytes()))
+    spark.createDataFrame(rows, "image_id long, origin string, height int, width int, n_channels int, mode int, "
+                                "data binary").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_pictures_are_not_collected_for_fitting(spark, tmp_path, monkeypatch):
+    pictures = _letters(spark, str(tmp_path / "pictures"))
+    monkeypatch.setattr(type(pictures), "toPandas", None)
+    trained = images.train_classifier(spark, pictures, str(tmp_path / "work"), fit_rows=30)
+    last = trained.history.orderBy(F.desc("epoch")).first()
+    assert (last.epoch, last.val_accuracy) == (images.EPOCHS, 1)
+
+
 def test_pictures_are_prepared_in_small_parts():
     rows = pd.DataFrame({"image_id": range(600), "label": "A", "height": 1, "width": 1, "n_channels": 1, "data": b"a"})
     parts = list(images._prepare_batches([rows]))
