@@ -323,6 +323,17 @@ def test_pictures_are_not_collected_for_fitting(spark, tmp_path, monkeypatch):
     assert (last.epoch, last.val_accuracy) == (images.EPOCHS, 1)
 
 
+def test_classifier_is_trained_anew_after_a_stopped_run(spark, tmp_path):
+    pictures, registry = _letters(spark, str(tmp_path / "pictures")), str(tmp_path / "models")
+    os.makedirs(os.path.join(registry, "_temporary"))
+    model, _ = images.saved_classifier(spark, pictures, registry)
+    row = spark.read.parquet(registry).first()
+    lost = str(tmp_path / "other")
+    spark.createDataFrame([(row.version, str(tmp_path / "gone"))], "version string, work string").write.parquet(lost)
+    again, data = images.saved_classifier(spark, pictures, lost)
+    assert again.labels == model.labels == ["A", "B"] and data.count() == 60
+
+
 def test_pictures_are_prepared_in_small_parts():
     rows = pd.DataFrame({"image_id": range(600), "label": "A", "height": 1, "width": 1, "n_channels": 1, "data": b"a"})
     parts = list(images._prepare_batches([rows]))
