@@ -8,9 +8,10 @@ a text are put together by position.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
+import pandas as pd
 
 from lumen.llm.words import RunHasher, codes
 
@@ -47,7 +48,7 @@ class ChunkTable:
         """Encode chunks that are new to the table."""
         if chunks:
             new = self.encode(chunks)
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.int32)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.int32)])
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in new])])
 
     def ids_of(self, at: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,20 +72,48 @@ class HashedChunkTable(ChunkTable):
         super().__init__(str.split, encode, limit)
         self.starts, self.hasher, self.codes = starts, RunHasher(), codes(fold_case=False, keep_space=True)
 
+    def _empty(self) -> None:
+        super()._empty()
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # in order of the hashes
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.numbers) > self.limit:
+        if len(self.hashes) > self.limit:
             self._empty()
-        numbers, known = self.numbers, len(self.numbers)
         parts = [text.encode() for text in texts]
         joined = b"".join(parts)
         data, offsets = np.frombuffer(joined, np.uint8), np.cumsum([0, *map(len, parts)])
         starts = self.starts(data, offsets)
-        hashes, first, which = np.unique(self.hasher(self.codes[data], starts), return_index=True, return_inverse=True)
-        at = np.array([numbers.setdefault(h, len(numbers)) for h in hashes.tolist()], np.int64)
-        ends, new = np.append(starts[1:], len(data)), first[at >= known]
-        self.learn([joined[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+        ends = np.append(starts[1:], len(data))
+        which, distinct = pd.factorize(self.hashes_of(data, starts, ends))
+        example = np.zeros(len(distinct), np.int64)
+        example[which] = np.arange(len(which))
+        at, new = self.find(distinct)
+        chosen = example[new]
+        self.learn([joined[a:b].decode() for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())])
         return self.ids_of(at[which], np.searchsorted(starts, offsets))
 
+    def hashes_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of all chunks, so many at a time that the numbers behind their bytes stay in the processor's cache."""
+        found = [np.zeros(0, np.uint64)]
+        for few in slices(len(starts), 8192):
+            own, end = starts[few], ends[few][-1]
+            found.append(self.hasher(self.codes[data[own[0]:end]], own - own[0]))
+        return np.concatenate(found)
+
+    def find(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chunk number of each hash, and which of the hashes are new; these get the next numbers."""
+        order = np.argsort(distinct)
+        ordered = distinct[order]
+        near = np.searchsorted(self.hashes, ordered)
+        known = np.append(self.hashes, np.uint64(0))[near] == ordered
+        known &= near < len(self.hashes)
+        at, new = np.zeros(len(distinct), np.int64), order[~known]
+        at[order[known]] = self.places[near[known]]
+        at[new] = len(self.hashes) + np.arange(len(new))
+        self.places = np.insert(self.places, near[~known], at[new])
+        self.hashes = np.insert(self.hashes, near[~known], ordered[~known])
+        return at, new
+
 
 def slices(count: int, size: int = 256) -> list[slice]:
     """A few hundred texts at a time keep the lists of chunks small."""

@@ -91,12 +91,13 @@ def compress(ids: np.ndarray, ends: np.ndarray, first: int, least: int = 16) ->
         places = np.flatnonzero((table[_slots(pairs)] == pairs) & ~last[:-1])
         begins = np.diff(places, prepend=-2) > 1  # of places in a row, every other one
         run = np.maximum.accumulate(np.where(begins, np.arange(len(places)), 0))
-        places = places[(np.arange(len(places)) - run) % 2 == 0]
+        places = places[(np.arange(len(places)) - run) & 1 == 0]
         row[places] = number[_slots(pairs[places])]
         last[places] = last[places + 1]
         keep = np.ones(len(row), bool)
         keep[places + 1] = False
-        row, last = row[keep], last[keep]
+        left = np.flatnonzero(keep)  # places are quicker than a mask, for two rows
+        row, last = row[left], last[left]
         rules.append(np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], 1))
         free -= len(chosen)
         marks.append(SYMBOLS - first - free)

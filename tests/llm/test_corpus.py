@@ -167,6 +167,26 @@ def test_token_table_knows_special_tokens():
         plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_token_table_encodes_a_word_once_whatever_follows_it():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(file := os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
+    table, seen = token_files.token_table.__wrapped__(file), []
+    encode = table.encode
+    table.encode = lambda chunks: seen.extend(chunks) or encode(chunks)
+    table(["größe, größe. größe!\ngröße größe", "größe,"])
+    assert sorted(seen) == sorted(["größe", " größe", ",", ".", "!", "\n"])
+    assert table(["."])[0].tolist() == plain.encode(".").ids
+    # the ids stay those of the library, also when a full table is emptied
+    table.limit, rnd = 50, random.Random(4)
+    bits = ["it", "'s", "'", "re", "é", "×", "ж", "中", "½", "7", "_", ".", ",", "$$", " ", "\n", "\t", "\u00a0"]
+    for count in (0, 1, 1, 1, 1, 2, 2, *[200] * 20):
+        texts = ["".join(rnd.choices(bits, k=rnd.randint(0, 9))) for _ in range(count)]
+        flat, bounds = table(texts)
+        assert [flat[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+            plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_grammar_round_trip():
     rnd = np.random.default_rng(1)
     for ids in (rnd.integers(0, 6, 5000), np.zeros(3000, int), np.array([4])):
